@@ -31,7 +31,7 @@ _LOADED: dict[tuple[str, str], tuple[Warehouse, LoadRun]] = {}
 
 def load_fresh(spark: SparkSession, source_dir: str) -> tuple[Warehouse, LoadRun]:
     """Load every source row into a new, empty warehouse below the work root."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), new=True)
     return wh, run_load(wh, read_source_dir(spark, source_dir))
 
 
@@ -65,7 +65,7 @@ def clear_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the modelled tables to empty staging twice; rows and outcome per table."""
-    wh = Warehouse(spark, new_work_dir(spark, "staging"))
+    wh = Warehouse(spark, new_work_dir(spark, "staging"), new=True)
     wh.create_tables()
     sources = read_source_dir(spark, source_dir)
     ok = {t.stage: True for t in WAREHOUSE}
@@ -85,11 +85,11 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rerun_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all rows into an empty warehouse, load them again, and compare every table."""
-    wh = Warehouse(spark, new_work_dir(spark, "rerun"))
+    wh = Warehouse(spark, new_work_dir(spark, "rerun"), new=True)
     sources = read_source_dir(spark, source_dir)
     run_load(wh, sources)
-    first_run = wh.published()[0]
-    first = wh.run_tables(first_run)
+    first_run, first_counts = wh.published()
+    first = wh.run_tables(first_run, list(first_counts))
     run_load(wh, sources)
     second = wh.tables()
     rows = []
@@ -160,7 +160,7 @@ def backfill_by_month(
 
 def incremental_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill an empty warehouse from the exports, one purchase month at a time."""
-    wh = Warehouse(spark, new_work_dir(spark, "backfill"))
+    wh = Warehouse(spark, new_work_dir(spark, "backfill"), new=True)
     return backfill_by_month(spark, wh, read_source_dir(spark, source_dir))
 
 

@@ -17,12 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import (
-    check_foreign_key,
-    check_not_null,
-    check_unique,
-    failing_rows,
-)
+from starloom.operators import failing_rows
+from starloom.operators.checks import KeyProfile, null_cells
 from starloom.plans.loads import LOADS
 from starloom.plans.model import build_star_schema
 from starloom.plans.warehouse import Warehouse, WriteResult, new_id
@@ -49,10 +45,16 @@ def integrity_checks(
 ) -> DataFrame:
     """Every check on the merged tables, and the required-column check on the batch.
 
-    One row per check: ``table_name``, ``check_name`` (unique, not_null, foreign_key,
-    batch_not_null), ``columns`` and ``failing_rows``. All checks are aggregates and
-    run as one job.
+    One row per failing check, plus the not-null count of every required column:
+    ``table_name``, ``check_name`` (unique, not_null, foreign_key, batch_not_null),
+    ``columns`` and ``failing_rows``. Each table is scanned once (see ``KeyProfile``)
+    and all checks run as one job.
     """
+    profiles = {
+        spec.name: KeyProfile(tables[spec.name], spec.key_sets,
+                              [fk.column for fk in spec.foreign_keys], spec.required_columns)
+        for spec in WAREHOUSE
+    }
     parts: list[DataFrame] = []
 
     def tag(df: DataFrame, table: str, check: str, columns) -> DataFrame:
@@ -63,24 +65,29 @@ def integrity_checks(
         )
 
     for spec in WAREHOUSE:
-        df = tables[spec.name]
+        prof = profiles[spec.name]
         for ks in spec.key_sets:
-            dup = check_unique(df, ks).agg(
-                F.coalesce(F.sum("row_count"), F.lit(0)).alias("failing_rows"))
-            parts.append(tag(dup, spec.name, "unique", ",".join(ks)))
-        nulls = check_not_null(df, spec.required_columns).withColumnRenamed(
-            "null_rows", "failing_rows")
-        parts.append(tag(nulls, spec.name, "not_null", F.col("column_name")))
+            parts.append(tag(prof.repeated_rows(ks), spec.name, "unique", ",".join(ks)))
+        parts.append(tag(prof.null_rows(), spec.name, "not_null", F.col("column_name")))
         for fk in spec.foreign_keys:
-            orphans = check_foreign_key(
-                df, fk.column, tables[fk.parent], fk.parent_column
-            ).withColumnRenamed("orphan_rows", "failing_rows")
+            orphans = prof.orphan_rows(fk.column, profiles[fk.parent], fk.parent_column)
             parts.append(tag(orphans, spec.name, "foreign_key", fk.column))
         if batch is not None:
-            staged = check_not_null(batch[spec.name], spec.required_columns).withColumnRenamed(
-                "null_rows", "failing_rows")
+            staged = null_cells(batch[spec.name], spec.required_columns)
             parts.append(tag(staged, spec.name, "batch_not_null", F.col("column_name")))
-    return reduce(DataFrame.unionByName, parts)
+    # Branches emit one row per offending key or cell; a single aggregate totals them.
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("table_name", "check_name", "columns")
+        .agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
+    )
+
+
+def collect_checks(
+    tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
+) -> list[tuple[str, str, str, int]]:
+    """Run every check as one job; one row per failing check and per required column."""
+    return [tuple(r) for r in integrity_checks(tables, batch).collect()]
 
 
 def violations_per_table(
@@ -130,7 +137,7 @@ def merge_warehouse(wh: Warehouse, count_violations: bool = False) -> MergeResul
         raise RuntimeError("merge failed, nothing published: "
                            + "; ".join(f"{r.name}: {r.error}" for r in failed))
     run_tables = wh.run_tables(run)
-    checks = [tuple(r) for r in integrity_checks(run_tables, batch).collect()]
+    checks = collect_checks(run_tables, batch)
     bad_tables = {t for t, _, _, n in checks if n}
     counts = {n: r.rows for n, r in written.items()}
     if bad_tables:

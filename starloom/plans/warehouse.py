@@ -78,11 +78,15 @@ def write_parquet(df: DataFrame, path: str, mode: str, name: str) -> WriteResult
 class Warehouse:
     """A warehouse root holding published runs, their log, and staging generations."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new=True`` declares an unused root, so its (absent) logs are not read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple[str, dict[str, int]] | None = None
         self._generation: str | None = None
+        self._logs_read = new
+        # Staging tables written in the current generation, when this object started it.
+        self._gen_tables: set[str] | None = None
 
     # ------------------------------------------------------------- logs
     def _read_log(self, kind: str, schema: str) -> DataFrame | None:
@@ -98,7 +102,7 @@ class Warehouse:
 
     def published(self) -> tuple[str, dict[str, int]] | None:
         """Id and row counts of the current run, or None for a warehouse never published."""
-        if self._published is None:
+        if self._published is None and not self._logs_read:
             log = self._read_log("published", PUBLISH_LOG_SCHEMA)
             row = None if log is None else log.orderBy(F.desc("id")).select("id", "counts").first()
             if row is not None:
@@ -106,7 +110,7 @@ class Warehouse:
         return self._published
 
     def generation(self) -> str | None:
-        if self._generation is None:
+        if self._generation is None and not self._logs_read:
             log = self._read_log("staging", STAGING_LOG_SCHEMA)
             row = None if log is None else log.agg(F.max("id").alias("id")).first()
             self._generation = None if row is None else row["id"]
@@ -129,7 +133,7 @@ class Warehouse:
         """A published warehouse table (empty, with its schema, before the first run)."""
         spec = TABLES[name]
         current = self.published()
-        if current is None:
+        if current is None or name not in current[1]:
             return self.spark.createDataFrame([], spec.schema)
         return self._read(self.run_path(current[0], name), spec.schema)
 
@@ -139,7 +143,7 @@ class Warehouse:
     def staged(self, stage: str) -> DataFrame:
         spec = BY_STAGE[stage]
         gen = self.generation()
-        if gen is None:
+        if gen is None or (self._gen_tables is not None and stage not in self._gen_tables):
             return self.spark.createDataFrame([], spec.stage_schema)
         return self._read(self.stage_path(gen, stage), spec.stage_schema)
 
@@ -153,9 +157,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ DDL-ish
     def create_tables(self) -> None:
-        """Create the warehouse (an empty published run) and staging, if absent."""
+        """Create the warehouse (an empty published run, holding no files) and staging,
+        if absent. Tables without files read as empty, with their declared schemas."""
         if self.published() is None:
-            self.publish({t.name: self.spark.createDataFrame([], t.schema) for t in WAREHOUSE})
+            self.mark_published(new_id(), {})
         if self.generation() is None:
             self.clear_staging()
 
@@ -164,6 +169,7 @@ class Warehouse:
         gen = new_id()
         self._append_log("staging", [(gen, time.time())], STAGING_LOG_SCHEMA)
         self._generation = gen
+        self._gen_tables = set()
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, WriteResult]:
         """Append each table to its staging table by column name; failures are reported
@@ -178,7 +184,10 @@ class Warehouse:
             path = self.stage_path(gen, stage)
             tasks[stage] = (lambda d=df.select(cols), p=path, s=stage:
                             write_parquet(d, p, "append", s))
-        return run_parallel(tasks)
+        results = run_parallel(tasks)
+        if self._gen_tables is not None:
+            self._gen_tables |= {name for name, r in results.items() if r.ok}
+        return results
 
     # ----------------------------------------------------------- publish
     def write_run(
@@ -196,8 +205,11 @@ class Warehouse:
             results.update(run_parallel(tasks))
         return results
 
-    def run_tables(self, run: str) -> dict[str, DataFrame]:
-        return {t.name: self._read(self.run_path(run, t.name), t.schema) for t in WAREHOUSE}
+    def run_tables(self, run: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+        """Tables of a run; ``names`` lists those the run holds (default: all ten)."""
+        held = set(names) if names is not None else {t.name for t in WAREHOUSE}
+        return {t.name: self._read(self.run_path(run, t.name), t.schema) if t.name in held
+                else self.spark.createDataFrame([], t.schema) for t in WAREHOUSE}
 
     def mark_published(self, run: str, counts: Mapping[str, int]) -> None:
         self._append_log(
