@@ -34,13 +34,20 @@ def read_csv_table(
     schema: StructType,
     multi_line: bool = True,
     encoding: str = "UTF-8",
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read CSV with a header into ``schema``: text first, null tokens, then cast by name.
 
     Malformed rows fail the read (``FAILFAST``) rather than being padded or dropped.
+    Row endings are detected. In files whose rows end in LF, line breaks inside quoted
+    fields are kept exactly (CR LF included); in files whose rows end in CR LF they
+    are read as LF unless ``line_sep`` names the row ending.
     """
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("quote", '"')
