@@ -97,71 +97,3 @@ def failing_rows(
 def key_text(keys: Sequence[str]):
     """Key values as text joined by ``|``, for reports that mix key shapes."""
     return F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-
-
-def _grouping_id(cols: Sequence[str], grouping_set: Sequence[str]) -> int:
-    """``grouping_id()`` of a grouping set: bit set for each column left out, first column
-    most significant."""
-    last = len(cols) - 1
-    return sum(1 << (last - i) for i, c in enumerate(cols) if c not in grouping_set)
-
-
-class KeyProfile:
-    """One scan of a table, grouped by each key set and foreign-key column at once.
-
-    ``groupingSets`` expands every row once per set and combines the counts map-side,
-    so every uniqueness, not-null and foreign-key question about the table is answered
-    from a single pass and a single shuffle of (key, count) pairs.
-    """
-
-    def __init__(self, df: DataFrame, key_sets: Sequence[Sequence[str]],
-                 fk_columns: Sequence[str], required: Sequence[str]):
-        self.sets = [list(ks) for ks in key_sets]
-        for c in fk_columns:
-            if [c] not in self.sets:
-                self.sets.append([c])
-        self.cols = list(dict.fromkeys(c for s in self.sets for c in s))
-        self.required = list(required)
-        self.grouped = df.groupingSets([*self.sets, []], *self.cols).agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"_null_{c}")
-              for c in self.required],
-            F.grouping_id().alias("_gid"),
-        )
-
-    def _of(self, grouping_set: Sequence[str]) -> DataFrame:
-        return self.grouped.where(F.col("_gid") == _grouping_id(self.cols, grouping_set))
-
-    def repeated_rows(self, key_set: Sequence[str]) -> DataFrame:
-        """``failing_rows`` per repeated, fully non-null key value (its row count)."""
-        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_set])
-        return self._of(key_set).where(nonnull & (F.col("_n") > 1)).select(
-            F.col("_n").alias("failing_rows"))
-
-    def null_rows(self) -> DataFrame:
-        """``column_name``, ``failing_rows``: nulls of every required column."""
-        totals = self._of([]).select(
-            *[F.coalesce(F.col(f"_null_{c}"), F.lit(0)).cast("long").alias(c)
-              for c in self.required])
-        return totals.unpivot([], self.required, "column_name", "failing_rows")
-
-    def key_counts(self, column: str) -> DataFrame:
-        """Non-null values of a single-column set with their row counts (``_n``)."""
-        return self._of([column]).where(F.col(column).isNotNull()).select(column, "_n")
-
-    def orphan_rows(self, column: str, parent: KeyProfile, parent_column: str) -> DataFrame:
-        """``failing_rows`` per non-null ``column`` value no parent key holds."""
-        parents = parent.key_counts(parent_column).select(F.col(parent_column).alias(column))
-        return self.key_counts(column).join(parents, column, "left_anti").select(
-            F.col("_n").alias("failing_rows"))
-
-
-def null_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_name``, ``failing_rows`` = 1 for every null cell of the listed columns.
-
-    Only rows with a null are kept, so a clean table contributes nothing."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    flags = df.where(any_null).select(
-        *[F.when(F.col(c).isNull(), 1).otherwise(0).cast("long").alias(c) for c in cols])
-    return flags.unpivot([], list(cols), "column_name", "failing_rows").where(
-        F.col("failing_rows") > 0)

@@ -14,11 +14,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import failing_rows
-from starloom.operators.checks import KeyProfile, null_cells
 from starloom.plans.loads import LOADS
 from starloom.plans.model import build_star_schema
 from starloom.plans.warehouse import Warehouse, WriteResult, new_id
@@ -31,6 +30,9 @@ DIMENSIONS = [t.name for t in WAREHOUSE if not t.name.startswith("fact_")]
 FACTS = [t.name for t in WAREHOUSE if t.name.startswith("fact_")]
 
 CHECK_SCHEMA = "table_name string, check_name string, columns string, failing_rows bigint"
+# The part a counted key plays in each check it takes part in.
+ROLES_TYPE = ("array<struct<check_name:string,table_name:string,columns:string,"
+              "child_rows:bigint,parent:boolean,failing:bigint>>")
 
 
 class StagingFailed(RuntimeError):
@@ -40,46 +42,102 @@ class StagingFailed(RuntimeError):
         super().__init__("staging failed, nothing merged: " + "; ".join(bad))
 
 
+def _key_text(cols) -> Column:
+    """A key as one string; composite keys joined by a separator that ids never hold."""
+    if len(cols) == 1:
+        return F.col(cols[0]).cast("string")
+    return F.concat_ws("\u001f", *[F.col(c).cast("string") for c in cols])
+
+
+def _all_present(cols) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+
 def integrity_checks(
     tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Every check on the merged tables, and the required-column check on the batch.
 
-    One row per failing check, plus the not-null count of every required column:
-    ``table_name``, ``check_name`` (unique, not_null, foreign_key, batch_not_null),
-    ``columns`` and ``failing_rows``. Each table is scanned once (see ``KeyProfile``)
-    and all checks run as one job.
+    One row per check that fails: ``table_name``, ``check_name`` (unique, not_null,
+    foreign_key, batch_not_null), ``columns`` and ``failing_rows``.
+
+    All checks run as one job of three shuffles, whatever the number of tables:
+
+    1. every table contributes narrow projections (each key set, each foreign-key
+       column, each null required cell), counted per (table, kind, columns, key) with
+       map-side combining, so a hot key arrives as one partial count per task;
+    2. each counted key is exploded into the checks it takes part in (a parent key
+       is offered to every foreign key that points at it) and combined per check and
+       key, which finds repeated keys and orphans without a join;
+    3. one total per check.
     """
-    profiles = {
-        spec.name: KeyProfile(tables[spec.name], spec.key_sets,
-                              [fk.column for fk in spec.foreign_keys], spec.required_columns)
-        for spec in WAREHOUSE
-    }
-    parts: list[DataFrame] = []
-
-    def tag(df: DataFrame, table: str, check: str, columns) -> DataFrame:
-        cols = F.lit(columns) if isinstance(columns, str) else columns
-        return df.select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            cols.alias("columns"), F.col("failing_rows").cast("long"),
-        )
+    branches: list[DataFrame] = []
+
+    def facts(df: DataFrame, table: str, spec, keys: bool, null_kind: str) -> DataFrame:
+        """One scan of a table, each row exploded into the keys and null cells it holds."""
+        items = []
+        if keys:
+            for ks in spec.key_sets:
+                items.append(F.when(_all_present(ks), F.struct(
+                    F.lit("key").alias("kind"), F.lit(",".join(ks)).alias("cols"),
+                    _key_text(ks).alias("k"))))
+            for fk in spec.foreign_keys:
+                items.append(F.when(F.col(fk.column).isNotNull(), F.struct(
+                    F.lit("ref").alias("kind"), F.lit(fk.column).alias("cols"),
+                    _key_text([fk.column]).alias("k"))))
+        for c in spec.required_columns:
+            items.append(F.when(F.col(c).isNull(), F.struct(
+                F.lit(null_kind).alias("kind"), F.lit(c).alias("cols"), F.lit("").alias("k"))))
+        exploded = df.select(F.explode(F.array(*items)).alias("f")).where(F.col("f").isNotNull())
+        return exploded.select(F.lit(table).alias("t"), "f.kind", "f.cols", "f.k")
 
     for spec in WAREHOUSE:
-        prof = profiles[spec.name]
-        for ks in spec.key_sets:
-            parts.append(tag(prof.repeated_rows(ks), spec.name, "unique", ",".join(ks)))
-        parts.append(tag(prof.null_rows(), spec.name, "not_null", F.col("column_name")))
-        for fk in spec.foreign_keys:
-            orphans = prof.orphan_rows(fk.column, profiles[fk.parent], fk.parent_column)
-            parts.append(tag(orphans, spec.name, "foreign_key", fk.column))
+        branches.append(facts(tables[spec.name], spec.name, spec, True, "null"))
         if batch is not None:
-            staged = null_cells(batch[spec.name], spec.required_columns)
-            parts.append(tag(staged, spec.name, "batch_not_null", F.col("column_name")))
-    # Branches emit one row per offending key or cell; a single aggregate totals them.
+            branches.append(facts(batch[spec.name], spec.name, spec, False, "batch_null"))
+    counts = reduce(DataFrame.union, branches).groupBy("t", "kind", "cols", "k").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    t, kind, cols, n = F.col("t"), F.col("kind"), F.col("cols"), F.col("n")
+
+    def role(check: str, table, columns, child_rows, parent, failing) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name")
+                        if isinstance(table, str) else table.alias("table_name"),
+                        (F.lit(columns) if isinstance(columns, str) else columns).alias("columns"),
+                        child_rows.cast("long").alias("child_rows"),
+                        F.lit(parent).alias("parent"), failing.cast("long").alias("failing"))
+
+    zero = F.lit(0)
+    roles = F.when(kind == "null", F.array(role("not_null", t, cols, zero, False, n)))
+    roles = roles.when(kind == "batch_null", F.array(role("batch_not_null", t, cols, zero, False, n)))
+    roles = roles.when(kind == "ref", F.array(role("foreign_key", t, cols, n, False, zero)))
+    parents: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for spec in WAREHOUSE:
+        for fk in spec.foreign_keys:
+            parents.setdefault((fk.parent, fk.parent_column), []).append((spec.name, fk.column))
+    key_roles = [role("unique", t, cols, zero, False, F.when(n > 1, n).otherwise(0))]
+    for (p_table, p_col), children in parents.items():
+        offers = [role("foreign_key", c_table, c_col, zero, True, zero)
+                  for c_table, c_col in children]
+        key_roles.append(F.when((t == p_table) & (cols == p_col), F.array(*offers))
+                         .otherwise(F.array().cast(ROLES_TYPE)))
+    roles = roles.when(kind == "key", F.flatten(F.array(F.array(key_roles[0]), *key_roles[1:])))
+
+    per_key = (
+        counts.select("k", F.explode(roles).alias("r"))
+        .select("k", "r.*")
+        .groupBy("check_name", "table_name", "columns", "k")
+        .agg(F.sum("child_rows").alias("child_rows"), F.max("parent").alias("parent"),
+             F.sum("failing").alias("failing"))
+        .select("check_name", "table_name", "columns",
+                F.when(F.col("check_name") == "foreign_key",
+                       F.when(F.col("parent"), 0).otherwise(F.col("child_rows")))
+                .otherwise(F.col("failing")).alias("failing_rows"))
+    )
     return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("table_name", "check_name", "columns")
+        per_key.groupBy("table_name", "check_name", "columns")
         .agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
+        .where(F.col("failing_rows") > 0)
     )
 
 
@@ -177,7 +235,7 @@ def stage_batch(wh: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, Wr
 def run_warehouse_load(wh: Warehouse, sources: Mapping[str, DataFrame]) -> LoadRun:
     """Create tables if absent, clear staging, stage, merge, check, publish or reject."""
     start = time.perf_counter()
-    wh.create_tables()
+    wh.create_tables(with_staging=False)
     wh.clear_staging()
     staged = stage_batch(wh, sources)
     merge = merge_warehouse(wh)

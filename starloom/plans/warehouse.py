@@ -156,12 +156,14 @@ class Warehouse:
         return {t.stage: self.staged(t.stage).count() for t in WAREHOUSE}
 
     # ------------------------------------------------------------ DDL-ish
-    def create_tables(self) -> None:
-        """Create the warehouse (an empty published run, holding no files) and staging,
-        if absent. Tables without files read as empty, with their declared schemas."""
-        if self.published() is None:
-            self.mark_published(new_id(), {})
-        if self.generation() is None:
+    def create_tables(self, with_staging: bool = True) -> None:
+        """Create the warehouse and staging tables if absent.
+
+        A warehouse with nothing published reads as ten empty tables with their declared
+        schemas, so creating it writes nothing; staging gets its first generation unless
+        the caller is about to start one anyway.
+        """
+        if with_staging and self.generation() is None:
             self.clear_staging()
 
     def clear_staging(self) -> None:

@@ -59,6 +59,6 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     if folder == "odd" and name in REPORTS:
         # The odd copy has orders whose customer never has a person id, so the load is
         # rejected and the reports read an empty warehouse.
-        expected = []
+        expected = [(0, 0, None)] if name == "repeat_customer_share" else []
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in result.description]
     assert_same_rows(actual, expected)
