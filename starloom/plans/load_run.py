@@ -187,23 +187,34 @@ def merge_warehouse(wh: Warehouse, count_violations: bool = False) -> MergeResul
     """
     stored = wh.tables()
     batch = {t.name: wh.staged(t.stage) for t in WAREHOUSE}
-    merged = {name: LOADS[name](stored[name], batch[name]) for name in TABLES}
+    staged_rows = wh.staged_counts()
+    stored_counts = wh.row_counts()
+    current = wh.published()
+    # A table whose batch is empty is unchanged by every load policy: the new run
+    # keeps pointing at the stored files instead of rewriting them.
+    reused = {t.name: wh.location(t.name) for t in WAREHOUSE
+              if staged_rows[t.stage] == 0 and current is not None and t.name in current[1]}
+    merged = {name: LOADS[name](stored[name], batch[name]) for name in TABLES
+              if name not in reused}
     run = new_id()
-    written = wh.write_run(merged, run, order=[DIMENSIONS, FACTS])
+    written = wh.write_run(merged, run, order=[[n for n in DIMENSIONS if n in merged],
+                                               [n for n in FACTS if n in merged]])
     failed = [r for r in written.values() if not r.ok]
     if failed:
         raise RuntimeError("merge failed, nothing published: "
                            + "; ".join(f"{r.name}: {r.error}" for r in failed))
-    run_tables = wh.run_tables(run)
+    for name in reused:
+        written[name] = WriteResult(name, stored_counts[name], True, 0.0)
+    run_tables = wh.run_tables(run, locations=reused)
     checks = collect_checks(run_tables, batch)
     bad_tables = {t for t, _, _, n in checks if n}
     counts = {n: r.rows for n, r in written.items()}
     if bad_tables:
-        result = MergeResult(REJECTED, run, wh.row_counts(), written, checks)
+        result = MergeResult(REJECTED, run, stored_counts, written, checks)
         if count_violations:
             result.violations = violations_per_table(run_tables, bad_tables)
         return result
-    wh.mark_published(run, counts)
+    wh.mark_published(run, counts, reused)
     wh.clear_staging()
     return MergeResult(LOADED, run, counts, written, checks,
                        {t.name: 0 for t in WAREHOUSE} if count_violations else {})

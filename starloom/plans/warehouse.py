@@ -12,7 +12,7 @@ is deleted; old runs and generations can be removed by retention housekeeping.
 
 Layout under ``root``::
 
-    _log/published/   one JSON row per published run (id, time, row counts)
+    _log/published/   one JSON row per published run (id, time, row counts, table folders)
     _log/staging/     one JSON row per staging generation
     runs/<run>/<table>/            Parquet
     staging/<generation>/<stage>/  Parquet, appended
@@ -35,7 +35,8 @@ from pyspark.sql.types import StructType
 
 from starloom.specs import BY_STAGE, TABLES, WAREHOUSE
 
-PUBLISH_LOG_SCHEMA = "id string, published_at double, counts map<string,bigint>"
+PUBLISH_LOG_SCHEMA = (
+    "id string, published_at double, counts map<string,bigint>, locations map<string,string>")
 STAGING_LOG_SCHEMA = "id string, created_at double"
 
 # Independent table writes are submitted together so small tables do not wait
@@ -83,6 +84,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple[str, dict[str, int]] | None = None
+        self._locations: dict[str, str] = {}
+        # Rows appended to each staging table of the current generation by this object.
+        self._staged_rows: dict[str, int] | None = None
         self._generation: str | None = None
         self._logs_read = new
         # Staging tables written in the current generation, when this object started it.
@@ -104,9 +108,10 @@ class Warehouse:
         """Id and row counts of the current run, or None for a warehouse never published."""
         if self._published is None and not self._logs_read:
             log = self._read_log("published", PUBLISH_LOG_SCHEMA)
-            row = None if log is None else log.orderBy(F.desc("id")).select("id", "counts").first()
+            row = None if log is None else log.orderBy(F.desc("id")).first()
             if row is not None:
                 self._published = (row["id"], dict(row["counts"] or {}))
+                self._locations = dict(row["locations"] or {})
         return self._published
 
     def generation(self) -> str | None:
@@ -135,7 +140,13 @@ class Warehouse:
         current = self.published()
         if current is None or name not in current[1]:
             return self.spark.createDataFrame([], spec.schema)
-        return self._read(self.run_path(current[0], name), spec.schema)
+        return self._read(self.location(name), spec.schema)
+
+    def location(self, name: str) -> str:
+        """Folder holding a published table (a table a run left unchanged stays where
+        an earlier run wrote it)."""
+        current = self.published()
+        return self._locations.get(name) or self.run_path(current[0], name)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t.name: self.table(t.name) for t in WAREHOUSE}
@@ -153,6 +164,10 @@ class Warehouse:
         return {t.name: int(counts.get(t.name, 0)) for t in WAREHOUSE}
 
     def staged_counts(self) -> dict[str, int]:
+        """Rows in each staging table of the current generation (known without a scan
+        when this object wrote them)."""
+        if self._staged_rows is not None:
+            return {t.stage: self._staged_rows.get(t.stage, 0) for t in WAREHOUSE}
         return {t.stage: self.staged(t.stage).count() for t in WAREHOUSE}
 
     # ------------------------------------------------------------ DDL-ish
@@ -172,6 +187,7 @@ class Warehouse:
         self._append_log("staging", [(gen, time.time())], STAGING_LOG_SCHEMA)
         self._generation = gen
         self._gen_tables = set()
+        self._staged_rows = {}
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, WriteResult]:
         """Append each table to its staging table by column name; failures are reported
@@ -189,6 +205,9 @@ class Warehouse:
         results = run_parallel(tasks)
         if self._gen_tables is not None:
             self._gen_tables |= {name for name, r in results.items() if r.ok}
+        if self._staged_rows is not None:
+            for name, r in results.items():
+                self._staged_rows[name] = self._staged_rows.get(name, 0) + r.rows
         return results
 
     # ----------------------------------------------------------- publish
@@ -207,17 +226,24 @@ class Warehouse:
             results.update(run_parallel(tasks))
         return results
 
-    def run_tables(self, run: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-        """Tables of a run; ``names`` lists those the run holds (default: all ten)."""
+    def run_tables(self, run: str, names: list[str] | None = None,
+                   locations: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+        """Tables of a run; ``names`` lists those it holds (default: all ten) and
+        ``locations`` those it reuses from earlier runs."""
         held = set(names) if names is not None else {t.name for t in WAREHOUSE}
-        return {t.name: self._read(self.run_path(run, t.name), t.schema) if t.name in held
-                else self.spark.createDataFrame([], t.schema) for t in WAREHOUSE}
-
-    def mark_published(self, run: str, counts: Mapping[str, int]) -> None:
+        where = dict(locations or {})
+        return {t.name: self._read(where.get(t.name) or self.run_path(run, t.name), t.schema)
+                if t.name in held else self.spark.createDataFrame([], t.schema)
+                for t in WAREHOUSE}
+
+    def mark_published(self, run: str, counts: Mapping[str, int],
+                       locations: Mapping[str, str] | None = None) -> None:
+        where = {n: (locations or {}).get(n) or self.run_path(run, n) for n in counts}
         self._append_log(
-            "published", [(run, time.time(), dict(counts))], PUBLISH_LOG_SCHEMA
+            "published", [(run, time.time(), dict(counts), where)], PUBLISH_LOG_SCHEMA
         )
         self._published = (run, dict(counts))
+        self._locations = where
 
     def publish(self, tables: Mapping[str, DataFrame]) -> str:
         """Write and publish a complete warehouse without checks (used to create one)."""
