@@ -387,4 +387,30 @@ REFERENCE_SQL.update({
         FROM fact_order_items f JOIN dim_sellers s USING (seller_id)
         WHERE f.seller_id IS NOT NULL AND f.freight_value IS NOT NULL
         GROUP BY s.seller_state""",
+    "seller_delivery_performance": f"""
+        WITH {WAREHOUSE_CTES},
+        po AS (SELECT seller_id, order_id, count(*) AS items FROM fact_order_items
+               WHERE seller_id IS NOT NULL GROUP BY 1, 2),
+        j AS (SELECT po.*, o.delivery_time_days,
+                     o.order_delivered_customer_date IS NOT NULL AS delivered,
+                     o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+              FROM po LEFT JOIN dim_orders o USING (order_id))
+        SELECT seller_id, sum(items) AS items,
+               sum(CASE WHEN delivered THEN items ELSE 0 END) AS delivered_items,
+               sum(CASE WHEN delivered THEN items * delivery_time_days END)
+                 / nullif(sum(CASE WHEN delivered THEN items ELSE 0 END), 0) AS avg_delivery_days,
+               sum(CASE WHEN delivered AND late THEN items ELSE 0 END)
+                 / nullif(sum(CASE WHEN delivered THEN items ELSE 0 END), 0) AS late_share
+        FROM j GROUP BY seller_id""",
+    "customer_state_revenue": f"""
+        WITH {WAREHOUSE_CTES},
+        po AS (SELECT order_id, sum(total_item_cost) AS revenue, count(*) AS items
+               FROM fact_order_items GROUP BY order_id)
+        SELECT CAST(year(o.order_purchase_timestamp) AS BIGINT) AS year,
+               CAST(month(o.order_purchase_timestamp) AS BIGINT) AS month,
+               c.customer_state, count(*) AS orders, sum(po.items) AS items,
+               sum(po.revenue) AS revenue
+        FROM po JOIN dim_orders o USING (order_id)
+        LEFT JOIN dim_customers c USING (customer_id)
+        GROUP BY 1, 2, 3""",
 })

@@ -188,4 +188,6 @@ review_score_by_category = _report_job("review_score_by_category")
 repeat_customer_share = _report_job("repeat_customer_share")
 average_order_value_by_month = _report_job("average_order_value_by_month")
 freight_share_by_seller_state = _report_job("freight_share_by_seller_state")
+seller_delivery_performance = _report_job("seller_delivery_performance")
+customer_state_revenue = _report_job("customer_state_revenue")
 

@@ -40,6 +40,8 @@ JOBS = {
     "repeat_customer_share": warehouse_jobs.repeat_customer_share,
     "average_order_value_by_month": warehouse_jobs.average_order_value_by_month,
     "freight_share_by_seller_state": warehouse_jobs.freight_share_by_seller_state,
+    "seller_delivery_performance": warehouse_jobs.seller_delivery_performance,
+    "customer_state_revenue": warehouse_jobs.customer_state_revenue,
 }
 
 
