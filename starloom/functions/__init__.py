@@ -8,6 +8,7 @@ from starloom.functions.text import (
     strip_whitespace,
     zip_to_text,
 )
+from starloom.functions.measures import total_item_cost
 from starloom.functions.time import (
     calendar_parts,
     date_key,
@@ -27,5 +28,6 @@ __all__ = [
     "normalise_state",
     "parse_timestamp",
     "strip_whitespace",
+    "total_item_cost",
     "zip_to_text",
 ]

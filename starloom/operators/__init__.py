@@ -15,8 +15,16 @@ from starloom.operators.checks import (
     failing_rows,
     orphan_keys,
 )
-from starloom.operators.dedup import distinct_rows, keep_first
-from starloom.operators.frame import cast_columns, conform, drop_null_keys, sized_broadcast
+from starloom.operators.dedup import distinct_on, distinct_rows, keep_first
+from starloom.operators.frame import (
+    cast_columns,
+    conform,
+    drop_null_keys,
+    fill_constant,
+    project_rename,
+    sized_broadcast,
+)
+from starloom.operators.joins import lookup_join, many_to_one_join
 from starloom.operators.merge import insert_if_absent, upsert_all, upsert_columns
 
 __all__ = [
@@ -26,9 +34,11 @@ __all__ = [
     "check_not_null",
     "check_unique",
     "conform",
+    "distinct_on",
     "distinct_rows",
     "drop_null_keys",
     "failing_rows",
+    "fill_constant",
     "first_non_null",
     "group_first",
     "group_mean",
@@ -36,7 +46,10 @@ __all__ = [
     "impute_group_median",
     "insert_if_absent",
     "keep_first",
+    "lookup_join",
+    "many_to_one_join",
     "orphan_keys",
+    "project_rename",
     "sized_broadcast",
     "upsert_all",
     "upsert_columns",

@@ -45,6 +45,13 @@ def keep_first(
     )
 
 
+def distinct_on(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
+) -> DataFrame:
+    """One row per key before an upsert, chosen by an explicit caller-given order."""
+    return keep_first(df, keys, order_by)
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct over the selected columns (all columns by default)."""
     return (df.select(list(cols)) if cols else df).distinct()

@@ -21,6 +21,16 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select the listed columns under new names (``{old: new}``), in the given order."""
+    return df.select([F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace nulls of each listed column with a literal."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
+
+
 def drop_null_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop a row if any listed column is null."""
     return df.dropna(how="any", subset=list(cols))

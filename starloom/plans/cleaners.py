@@ -18,10 +18,12 @@ from starloom.functions import (
     lower_stripped,
     normalise_state,
     parse_timestamp,
+    total_item_cost,
     zip_to_text,
 )
 from starloom.operators import (
     drop_null_keys,
+    fill_constant,
     first_non_null,
     impute_group_median,
     keep_first,
@@ -68,10 +70,8 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 def clean_products(products: DataFrame) -> DataFrame:
     """Unknown category for nulls, measures as doubles, nulls imputed with the category's
     exact median over all rows (before de-duplication), then the first row per product."""
-    typed = products.withColumns({
-        "product_category_name": F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY)),
-        **{c: F.col(c).cast("double") for c in PRODUCT_MEASURES},
-    })
+    typed = fill_constant(products, {"product_category_name": UNKNOWN_CATEGORY}).withColumns(
+        {c: F.col(c).cast("double") for c in PRODUCT_MEASURES})
     imputed = impute_group_median(typed, ["product_category_name"], PRODUCT_MEASURES)
     return keep_first(imputed, ["product_id"])
 
@@ -88,12 +88,12 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """First row per review id (only its first order stays), parsed dates, and a fixed
     text for a missing title or message."""
-    return keep_first(reviews, ["review_id"]).withColumns({
+    first = keep_first(reviews, ["review_id"]).withColumns({
         "review_creation_date": parse_timestamp("review_creation_date"),
         "review_answer_timestamp": parse_timestamp("review_answer_timestamp"),
-        "review_comment_title": F.coalesce("review_comment_title", F.lit(NO_COMMENT)),
-        "review_comment_message": F.coalesce("review_comment_message", F.lit(NO_COMMENT)),
     })
+    return fill_constant(first, {"review_comment_title": NO_COMMENT,
+                                 "review_comment_message": NO_COMMENT})
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def clean_order_items(items: DataFrame) -> DataFrame:
     or product dropped; no de-duplication."""
     cleaned = items.withColumns({
         "shipping_limit_date": parse_timestamp("shipping_limit_date"),
-        "total_item_cost": F.col("price") + F.col("freight_value"),
+        "total_item_cost": total_item_cost(),
     })
     return drop_null_keys(cleaned, ["order_id", "product_id"])
 

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import insert_if_absent, keep_first, upsert_all, upsert_columns
+from starloom.operators import distinct_on, insert_if_absent, upsert_all, upsert_columns
 from starloom.specs import ORDER_COL, TABLES
 
 Load = Callable[[DataFrame, DataFrame], DataFrame]
@@ -42,12 +42,12 @@ def load_dim_product_name(target: DataFrame, batch: DataFrame) -> DataFrame:
 def load_dim_products(target: DataFrame, batch: DataFrame) -> DataFrame:
     """One batch row per product (first in order, then by lookup row), overwriting all
     attributes of a known product."""
-    one = keep_first(batch, ["product_id"], [ORDER_COL, "lookup_row_pos"])
+    one = distinct_on(batch, ["product_id"], [ORDER_COL, "lookup_row_pos"])
     return upsert_all(target, one, ["product_id"])
 
 
 def load_dim_customers(target: DataFrame, batch: DataFrame) -> DataFrame:
-    one = keep_first(batch, ["customer_id"])
+    one = distinct_on(batch, ["customer_id"], [ORDER_COL])
     return upsert_columns(
         target, one, ["customer_id"],
         ["customer_zip_code_prefix", "customer_city", "customer_state"],
@@ -55,7 +55,7 @@ def load_dim_customers(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def load_dim_sellers(target: DataFrame, batch: DataFrame) -> DataFrame:
-    one = keep_first(batch, ["seller_id"])
+    one = distinct_on(batch, ["seller_id"], [ORDER_COL])
     return upsert_all(target, one, ["seller_id"])
 
 

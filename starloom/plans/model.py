@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import calendar_parts, date_key, is_weekend
-from starloom.operators import conform, sized_broadcast
+from starloom.operators import (
+    conform,
+    distinct_rows,
+    lookup_join,
+    many_to_one_join,
+    project_rename,
+)
 from starloom.plans import cleaners as C
 from starloom.specs import BY_STAGE, ORDER_COL, SOURCES
 
@@ -30,8 +36,7 @@ def build_dim_date(orders_clean: DataFrame) -> DataFrame:
     """One row per distinct purchase timestamp with its day key and calendar parts."""
     ts = F.col("order_date")
     return (
-        orders_clean.select(F.col("order_purchase_timestamp").alias("order_date"))
-        .distinct()
+        distinct_rows(project_rename(orders_clean, {"order_purchase_timestamp": "order_date"}))
         .select(
             "order_date",
             date_key(ts).alias("date_key"),
@@ -47,14 +52,12 @@ def build_dim_products(products_clean: DataFrame, categories_clean: DataFrame) -
     A category listed twice gives two rows per product; ``lookup_row_pos`` keeps the
     lookup row's file position so a later merge can pick one.
     """
-    lookup = categories_clean.select(
-        "product_category_name",
-        "product_category_name_english",
-        F.col(ORDER_COL).alias("lookup_row_pos"),
-    )
-    return products_clean.join(
-        sized_broadcast(lookup, LOOKUP_MAX_ROWS), "product_category_name", "left"
-    )
+    lookup = project_rename(categories_clean, {
+        "product_category_name": "product_category_name",
+        "product_category_name_english": "product_category_name_english",
+        ORDER_COL: "lookup_row_pos",
+    })
+    return lookup_join(products_clean, lookup, "product_category_name", LOOKUP_MAX_ROWS)
 
 
 def build_fact_order_items(items_clean: DataFrame, orders_clean: DataFrame) -> DataFrame:
@@ -62,9 +65,8 @@ def build_fact_order_items(items_clean: DataFrame, orders_clean: DataFrame) -> D
 
     ``review_id`` stays null: an order may have several reviews.
     """
-    purchases = orders_clean.select("order_id", "order_purchase_timestamp")
     return (
-        items_clean.join(purchases, "order_id", "left")
+        many_to_one_join(items_clean, orders_clean, "order_id", ["order_purchase_timestamp"])
         .withColumn("review_id", F.lit(None).cast("string"))
         .withColumn("date_key", date_key("order_purchase_timestamp"))
     )

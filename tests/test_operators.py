@@ -100,3 +100,31 @@ def test_checks(spark):
     bad = failing_rows(child, [["order_id"]], ["order_id"],
                        [("product_id", parent, "product_id")])
     assert bad.count() == 3
+
+
+def test_lookup_join_keeps_unmatched_and_repeats_listed_twice(spark):
+    from starloom.operators import lookup_join
+
+    products = spark.createDataFrame([("p1", "toys"), ("p2", "Toys"), ("p3", None)],
+                                     "id string, cat string")
+    lookup = spark.createDataFrame([("toys", "TOYS_EN"), ("toys", "toys_en")],
+                                   "cat string, en string")
+    got = rows(lookup_join(products, lookup, "cat").select("id", "en"))
+    assert got == [("p1", "TOYS_EN"), ("p1", "toys_en"), ("p2", None), ("p3", None)]
+
+
+def test_many_to_one_join_takes_listed_columns(spark):
+    from starloom.operators import many_to_one_join
+
+    items = spark.createDataFrame([("o1", 1), ("o1", 2), ("o9", 1)], "order_id string, item long")
+    orders = spark.createDataFrame([("o1", "c1", 5)], "order_id string, customer string, x int")
+    got = rows(many_to_one_join(items, orders, "order_id", ["customer"]))
+    assert got == [("o1", 1, "c1"), ("o1", 2, "c1"), ("o9", 1, None)]
+
+
+def test_fill_constant_and_project_rename(spark):
+    from starloom.operators import fill_constant, project_rename
+
+    df = spark.createDataFrame([(None, "x"), ("y", None)], "a string, b string")
+    assert rows(fill_constant(df, {"a": "none"})) == [("none", "x"), ("y", None)]
+    assert project_rename(df, {"b": "c"}).columns == ["c"]
