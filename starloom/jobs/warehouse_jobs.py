@@ -150,7 +150,7 @@ def backfill_by_month(
                  for name, df in tagged.items()}
         for name in ("products", "sellers", "category", "geolocation"):
             batch[name] = sources[name] if i == 0 else sources[name].limit(0)
-        wh.clear_staging()
+        wh.ensure_empty_staging()
         stage_batch(wh, batch)
         result = merge_warehouse(wh)
         counts = wh.row_counts()

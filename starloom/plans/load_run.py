@@ -247,7 +247,7 @@ def run_warehouse_load(wh: Warehouse, sources: Mapping[str, DataFrame]) -> LoadR
     """Create tables if absent, clear staging, stage, merge, check, publish or reject."""
     start = time.perf_counter()
     wh.create_tables(with_staging=False)
-    wh.clear_staging()
+    wh.ensure_empty_staging()
     staged = stage_batch(wh, sources)
     merge = merge_warehouse(wh)
     return LoadRun(merge.outcome, staged, merge, time.perf_counter() - start)

@@ -123,6 +123,11 @@ class Warehouse:
 
     # ----------------------------------------------------------- tables
     def _read(self, path: str, schema: StructType) -> DataFrame:
+        """A written table; a missing folder is an error (the warehouse is damaged)."""
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _read_staged(self, path: str, schema: StructType) -> DataFrame:
+        """A staging table; one never appended to in this generation reads as empty."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
@@ -156,7 +161,7 @@ class Warehouse:
         gen = self.generation()
         if gen is None or (self._gen_tables is not None and stage not in self._gen_tables):
             return self.spark.createDataFrame([], spec.stage_schema)
-        return self._read(self.stage_path(gen, stage), spec.stage_schema)
+        return self._read_staged(self.stage_path(gen, stage), spec.stage_schema)
 
     def row_counts(self) -> dict[str, int]:
         current = self.published()
@@ -189,6 +194,12 @@ class Warehouse:
         self._gen_tables = set()
         self._staged_rows = {}
 
+    def ensure_empty_staging(self) -> None:
+        """Clear staging unless this object started the current generation and has not
+        appended to it (then it is already empty and another log row would be noise)."""
+        if self._staged_rows != {}:
+            self.clear_staging()
+
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, WriteResult]:
         """Append each table to its staging table by column name; failures are reported
         per table and do not stop the others."""
