@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import failing_rows
@@ -42,15 +42,63 @@ class StagingFailed(RuntimeError):
         super().__init__("staging failed, nothing merged: " + "; ".join(bad))
 
 
-def _key_text(cols) -> Column:
+def _key_sql(cols) -> str:
     """A key as one string; composite keys joined by a separator that ids never hold."""
     if len(cols) == 1:
-        return F.col(cols[0]).cast("string")
-    return F.concat_ws("\u001f", *[F.col(c).cast("string") for c in cols])
+        return f"CAST({cols[0]} AS STRING)"
+    return "concat_ws('\\u001f', " + ", ".join(f"CAST({c} AS STRING)" for c in cols) + ")"
 
 
-def _all_present(cols) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+def _fact_sql(kind: str, cols: str, key: str) -> str:
+    return f"named_struct('kind', '{kind}', 'cols', '{cols}', 'k', {key})"
+
+
+def _role_sql(check: str, table: str, columns: str, child_rows: str, parent: str,
+              failing: str) -> str:
+    return (f"named_struct('check_name', '{check}', 'table_name', {table}, "
+            f"'columns', {columns}, 'child_rows', CAST({child_rows} AS BIGINT), "
+            f"'parent', {parent}, 'failing', CAST({failing} AS BIGINT))")
+
+
+def _check_facts(df: DataFrame, table: str, spec, keys: bool, null_kind: str) -> DataFrame:
+    """One scan of a table, each row exploded into the keys and null cells it holds."""
+    items = []
+    if keys:
+        for ks in spec.key_sets:
+            present = " AND ".join(f"{c} IS NOT NULL" for c in ks)
+            items.append(f"CASE WHEN {present} THEN "
+                         f"{_fact_sql('key', ','.join(ks), _key_sql(ks))} END")
+        for fk in spec.foreign_keys:
+            items.append(f"CASE WHEN {fk.column} IS NOT NULL THEN "
+                         f"{_fact_sql('ref', fk.column, _key_sql([fk.column]))} END")
+    for c in spec.required_columns:
+        items.append(f"CASE WHEN {c} IS NULL THEN {_fact_sql(null_kind, c, chr(39) * 2)} END")
+    return (
+        df.selectExpr(f"explode(array({', '.join(items)})) AS f")
+        .where("f IS NOT NULL")
+        .selectExpr(f"'{table}' AS t", "f.kind AS kind", "f.cols AS cols", "f.k AS k")
+    )
+
+
+def _roles_sql() -> str:
+    """The checks a counted (t, kind, cols, k, n) row takes part in, as an array."""
+    parents: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for spec in WAREHOUSE:
+        for fk in spec.foreign_keys:
+            parents.setdefault((fk.parent, fk.parent_column), []).append((spec.name, fk.column))
+    offers = []
+    for (p_table, p_col), children in parents.items():
+        arr = ", ".join(_role_sql("foreign_key", f"'{c_t}'", f"'{c_c}'", "0", "true", "0")
+                        for c_t, c_c in children)
+        offers.append(f"CASE WHEN t = '{p_table}' AND cols = '{p_col}' THEN array({arr}) "
+                      f"ELSE CAST(array() AS {ROLES_TYPE}) END")
+    unique = _role_sql("unique", "t", "cols", "0", "false", "CASE WHEN n > 1 THEN n ELSE 0 END")
+    return f"""CASE kind
+      WHEN 'null' THEN array({_role_sql('not_null', 't', 'cols', '0', 'false', 'n')})
+      WHEN 'batch_null' THEN array({_role_sql('batch_not_null', 't', 'cols', '0', 'false', 'n')})
+      WHEN 'ref' THEN array({_role_sql('foreign_key', 't', 'cols', 'n', 'false', '0')})
+      WHEN 'key' THEN flatten(array(array({unique}), {', '.join(offers)}))
+    END"""
 
 
 def integrity_checks(
@@ -70,69 +118,26 @@ def integrity_checks(
        is offered to every foreign key that points at it) and combined per check and
        key, which finds repeated keys and orphans without a join;
     3. one total per check.
-    """
-    branches: list[DataFrame] = []
-
-    def facts(df: DataFrame, table: str, spec, keys: bool, null_kind: str) -> DataFrame:
-        """One scan of a table, each row exploded into the keys and null cells it holds."""
-        items = []
-        if keys:
-            for ks in spec.key_sets:
-                items.append(F.when(_all_present(ks), F.struct(
-                    F.lit("key").alias("kind"), F.lit(",".join(ks)).alias("cols"),
-                    _key_text(ks).alias("k"))))
-            for fk in spec.foreign_keys:
-                items.append(F.when(F.col(fk.column).isNotNull(), F.struct(
-                    F.lit("ref").alias("kind"), F.lit(fk.column).alias("cols"),
-                    _key_text([fk.column]).alias("k"))))
-        for c in spec.required_columns:
-            items.append(F.when(F.col(c).isNull(), F.struct(
-                F.lit(null_kind).alias("kind"), F.lit(c).alias("cols"), F.lit("").alias("k"))))
-        exploded = df.select(F.explode(F.array(*items)).alias("f")).where(F.col("f").isNotNull())
-        return exploded.select(F.lit(table).alias("t"), "f.kind", "f.cols", "f.k")
 
+    Expressions are SQL text, parsed once on the JVM side.
+    """
+    branches = []
     for spec in WAREHOUSE:
-        branches.append(facts(tables[spec.name], spec.name, spec, True, "null"))
+        branches.append(_check_facts(tables[spec.name], spec.name, spec, True, "null"))
         if batch is not None:
-            branches.append(facts(batch[spec.name], spec.name, spec, False, "batch_null"))
+            branches.append(_check_facts(batch[spec.name], spec.name, spec, False, "batch_null"))
     counts = reduce(DataFrame.union, branches).groupBy("t", "kind", "cols", "k").agg(
         F.count(F.lit(1)).alias("n"))
-
-    t, kind, cols, n = F.col("t"), F.col("kind"), F.col("cols"), F.col("n")
-
-    def role(check: str, table, columns, child_rows, parent, failing) -> Column:
-        return F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name")
-                        if isinstance(table, str) else table.alias("table_name"),
-                        (F.lit(columns) if isinstance(columns, str) else columns).alias("columns"),
-                        child_rows.cast("long").alias("child_rows"),
-                        F.lit(parent).alias("parent"), failing.cast("long").alias("failing"))
-
-    zero = F.lit(0)
-    roles = F.when(kind == "null", F.array(role("not_null", t, cols, zero, False, n)))
-    roles = roles.when(kind == "batch_null", F.array(role("batch_not_null", t, cols, zero, False, n)))
-    roles = roles.when(kind == "ref", F.array(role("foreign_key", t, cols, n, False, zero)))
-    parents: dict[tuple[str, str], list[tuple[str, str]]] = {}
-    for spec in WAREHOUSE:
-        for fk in spec.foreign_keys:
-            parents.setdefault((fk.parent, fk.parent_column), []).append((spec.name, fk.column))
-    key_roles = [role("unique", t, cols, zero, False, F.when(n > 1, n).otherwise(0))]
-    for (p_table, p_col), children in parents.items():
-        offers = [role("foreign_key", c_table, c_col, zero, True, zero)
-                  for c_table, c_col in children]
-        key_roles.append(F.when((t == p_table) & (cols == p_col), F.array(*offers))
-                         .otherwise(F.array().cast(ROLES_TYPE)))
-    roles = roles.when(kind == "key", F.flatten(F.array(F.array(key_roles[0]), *key_roles[1:])))
-
     per_key = (
-        counts.select("k", F.explode(roles).alias("r"))
-        .select("k", "r.*")
+        counts.selectExpr("k", f"explode({_roles_sql()}) AS r")
+        .selectExpr("k", "r.*")
         .groupBy("check_name", "table_name", "columns", "k")
         .agg(F.sum("child_rows").alias("child_rows"), F.max("parent").alias("parent"),
              F.sum("failing").alias("failing"))
-        .select("check_name", "table_name", "columns",
-                F.when(F.col("check_name") == "foreign_key",
-                       F.when(F.col("parent"), 0).otherwise(F.col("child_rows")))
-                .otherwise(F.col("failing")).alias("failing_rows"))
+        .selectExpr("check_name", "table_name", "columns",
+                    "CASE WHEN check_name = 'foreign_key' "
+                    "THEN CASE WHEN parent THEN 0 ELSE child_rows END "
+                    "ELSE failing END AS failing_rows")
     )
     return (
         per_key.groupBy("table_name", "check_name", "columns")

@@ -30,13 +30,18 @@ def new_work_dir(spark: SparkSession, kind: str) -> str:
 
 def local_session(app: str = "starloom", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
+    """A local session with the settings the jobs assume (UTC, adaptive execution with
+    size-based coalescing and skew handling, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Coalesce shuffle output towards the advisory partition size (64 MB) rather than
+        # keeping one partition per core: small tables become one file, large ones get
+        # evenly sized files.
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
