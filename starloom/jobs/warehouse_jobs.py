@@ -4,10 +4,12 @@ plus the reports over a loaded warehouse."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.compare import multiset_difference
 from starloom.plans import analytics
 from starloom.plans.cleaners import clean_orders
 from starloom.plans.load_run import (
@@ -88,17 +90,17 @@ def rerun_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "rerun"), new=True)
     sources = read_source_dir(spark, source_dir)
     run_load(wh, sources)
-    first_run, first_counts = wh.published()
-    first = wh.run_tables(first_run, list(first_counts))
+    # Each table reads the folder of the run that was current, so this snapshot stays
+    # the first run's warehouse (empty tables if that run was rejected).
+    first = wh.tables()
     run_load(wh, sources)
     second = wh.tables()
-    rows = []
-    for t in WAREHOUSE:
-        a, b = first[t.name], second[t.name]
-        changed = a.exceptAll(b).count() + b.exceptAll(a).count()
-        rows.append((t.name, a.count(), b.count(), changed))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_first bigint, rows_second bigint, changed_rows bigint")
+    per_table = [
+        multiset_difference(first[t.name], second[t.name]).select(
+            F.lit(t.name).alias("table_name"), "rows_first", "rows_second", "changed_rows")
+        for t in WAREHOUSE
+    ]
+    return reduce(DataFrame.union, per_table)
 
 
 # --------------------------------------------------------------- backfill

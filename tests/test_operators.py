@@ -128,3 +128,14 @@ def test_fill_constant_and_project_rename(spark):
     df = spark.createDataFrame([(None, "x"), ("y", None)], "a string, b string")
     assert rows(fill_constant(df, {"a": "none"})) == [("none", "x"), ("y", None)]
     assert project_rename(df, {"b": "c"}).columns == ["c"]
+
+
+def test_multiset_difference_counts_repeats_and_nulls(spark):
+    from starloom.operators.compare import multiset_difference
+
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", 1.0)], "k string, v double")
+    b = spark.createDataFrame([("x", None), ("y", 1.0), ("z", 2.0)], "k string, v double")
+    got = multiset_difference(a, b).first()
+    assert (got["rows_first"], got["rows_second"], got["changed_rows"]) == (3, 3, 2)
+    same = multiset_difference(a, a).first()
+    assert same["changed_rows"] == 0
