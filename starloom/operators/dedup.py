@@ -33,16 +33,13 @@ def keep_first(
     Column order is preserved.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    columns = df.columns
+    rest = [c for c in columns if c not in keys]
     if not rest:
         return df.select(keys).distinct()
     first = F.min_by(F.struct(*rest), _ordering(order_by)).alias("_first")
-    return (
-        df.groupBy(*keys)
-        .agg(first)
-        .select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
-        .select(df.columns)
-    )
+    out = {c: F.col(c) for c in keys} | {c: F.col("_first")[c].alias(c) for c in rest}
+    return df.groupBy(*keys).agg(first).select([out[c] for c in columns])
 
 
 def distinct_on(

@@ -14,7 +14,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Shape rows to a target schema: bind by name, cast, and fill unlisted columns with null."""
-    have = set(df.columns)
+    current = df.schema
+    if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
+    have = set(current.fieldNames())
     return df.select([
         (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
