@@ -124,6 +124,8 @@ def month_batches(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+ORDER_DRIVEN_STAGES = {"stage_date", "stage_customers", "stage_orders", "stage_orders_details",
+                       "stage_order_payments", "stage_order_items"}
 BACKFILL_SCHEMA = "batch_month string, table_name string, row_count bigint, outcome string"
 
 
@@ -153,7 +155,9 @@ def backfill_by_month(
         for name in ("products", "sellers", "category", "geolocation"):
             batch[name] = sources[name] if i == 0 else sources[name].limit(0)
         wh.ensure_empty_staging()
-        stage_batch(wh, batch)
+        # After the first month only the order-driven tables receive rows; the others
+        # stay empty in staging, so the merge keeps them where they are.
+        stage_batch(wh, batch, None if i == 0 else ORDER_DRIVEN_STAGES)
         result = merge_warehouse(wh)
         counts = wh.row_counts()
         rows += [(month, t.name, counts[t.name], result.outcome) for t in WAREHOUSE]

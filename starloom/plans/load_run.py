@@ -236,13 +236,17 @@ class LoadRun:
         return [(t.name, self.merge.row_counts.get(t.name, 0), self.outcome) for t in WAREHOUSE]
 
 
-def stage_batch(wh: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, WriteResult]:
-    """Model the sources and append the ten tables to staging; raise if any failed."""
-    model = build_star_schema(sources, persist_shared=True)
+def stage_batch(
+    wh: Warehouse, sources: Mapping[str, DataFrame], only: set[str] | None = None
+) -> dict[str, WriteResult]:
+    """Model the sources and append the staged tables to staging (all ten, or ``only``
+    those whose sources hold rows); raise if any write failed."""
+    model = build_star_schema(sources, persist_shared=True, only=only)
     try:
         results = wh.stage(model)
     finally:
-        model["stage_orders"].unpersist()
+        for df in model.values():
+            df.unpersist()
     if not all(r.ok for r in results.values()):
         raise StagingFailed(results)
     return results

@@ -7,7 +7,7 @@ write all of them should persist that one plan (see ``build_star_schema``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -79,30 +79,45 @@ def require_sources(sources: Mapping[str, DataFrame]) -> None:
 
 
 def build_star_schema(
-    sources: Mapping[str, DataFrame], persist_shared: bool = False
+    sources: Mapping[str, DataFrame],
+    persist_shared: bool = False,
+    only: Iterable[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Model the nine sources into the ten staged tables, keyed by staging name.
 
     Fails, naming every missing source, when one is absent. With ``persist_shared`` the
     cleaned orders are persisted (memory, then disk) because three outputs read them.
+    ``only`` limits the result to some staged tables; the others are not even planned.
     """
     require_sources(sources)
-    orders = C.clean_orders(sources["orders"])
-    if persist_shared:
-        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
-    categories = C.clean_categories(sources["category"])
-    tables = {
-        "stage_date": build_dim_date(orders),
-        "stage_geolocation": C.clean_geolocation(sources["geolocation"]),
+    wanted = set(only) if only is not None else set(BY_STAGE)
+    shared: dict[str, DataFrame] = {}
+
+    def orders() -> DataFrame:
+        if "orders" not in shared:
+            cleaned = C.clean_orders(sources["orders"])
+            shared["orders"] = (cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+                                if persist_shared else cleaned)
+        return shared["orders"]
+
+    def categories() -> DataFrame:
+        if "categories" not in shared:
+            shared["categories"] = C.clean_categories(sources["category"])
+        return shared["categories"]
+
+    builders = {
+        "stage_date": lambda: build_dim_date(orders()),
+        "stage_geolocation": lambda: C.clean_geolocation(sources["geolocation"]),
         "stage_product_name": categories,
-        "stage_products": build_dim_products(C.clean_products(sources["products"]), categories),
-        "stage_customers": C.clean_customers(sources["customers"]),
-        "stage_sellers": C.clean_sellers(sources["sellers"]),
+        "stage_products": lambda: build_dim_products(
+            C.clean_products(sources["products"]), categories()),
+        "stage_customers": lambda: C.clean_customers(sources["customers"]),
+        "stage_sellers": lambda: C.clean_sellers(sources["sellers"]),
         "stage_orders": orders,
-        "stage_orders_details": C.clean_reviews(sources["order_review"]),
-        "stage_order_payments": C.clean_payments(sources["order_payment"]),
-        "stage_order_items": build_fact_order_items(
-            C.clean_order_items(sources["order_items"]), orders
-        ),
+        "stage_orders_details": lambda: C.clean_reviews(sources["order_review"]),
+        "stage_order_payments": lambda: C.clean_payments(sources["order_payment"]),
+        "stage_order_items": lambda: build_fact_order_items(
+            C.clean_order_items(sources["order_items"]), orders()),
     }
-    return {name: conform(df, BY_STAGE[name].stage_schema) for name, df in tables.items()}
+    return {name: conform(build(), BY_STAGE[name].stage_schema)
+            for name, build in builders.items() if name in wanted}
