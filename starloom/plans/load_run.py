@@ -29,7 +29,6 @@ REJECTED = "rejected"
 DIMENSIONS = [t.name for t in WAREHOUSE if not t.name.startswith("fact_")]
 FACTS = [t.name for t in WAREHOUSE if t.name.startswith("fact_")]
 
-CHECK_SCHEMA = "table_name string, check_name string, columns string, failing_rows bigint"
 # The part a counted key plays in each check it takes part in.
 ROLES_TYPE = ("array<struct<check_name:string,table_name:string,columns:string,"
               "child_rows:bigint,parent:boolean,failing:bigint>>")
