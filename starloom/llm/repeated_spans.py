@@ -2,7 +2,7 @@
 
 All texts together don't fit one suffix array, so strings that can be equal are brought together:
 
-1. Every string of ``length`` bytes is led by an anchor, the place of the smallest hash of 32
+1. Every string of ``length`` bytes is led by an anchor, the place of the smallest hash of 64
    bytes inside it. Equal strings have equal anchors. Neighbouring strings with one anchor form
    a segment.
 2. Segments are counted by their contents. Those that occur twice are covered as a whole; those
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.suffix_array import common_prefixes, suffix_array
 from starloom.llm.tables import rows, stored, to_batches
 
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 64
 PIECE_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 18
 MAX_SEGMENTS = 20_000

@@ -21,40 +21,33 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     falls = np.append(codes[change[:-1]] > codes[change[1:]], True)
     larger = np.repeat(falls, np.diff(np.append(-1, change)))
     direct = sorted(np.flatnonzero(~larger).tolist(), key=lambda i: data[i:i + depth])
-    sizes = np.bincount(codes, minlength=256)
+    sizes, direct_sizes = np.bincount(codes, minlength=256), np.bincount(codes[~larger], minlength=256)
     ends = np.cumsum(sizes)
-    head = (ends - sizes).tolist()
-    out = [-1] * n
-    at = (ends - np.bincount(codes[~larger], minlength=256)).tolist()
-    for i in direct:  # smaller suffixes fill the end of their byte's bucket
-        byte = data[i]
-        out[at[byte]] = i
-        at[byte] += 1
-    place = larger.tolist()
+    # Smaller suffixes fill the end of their first byte's bucket.
+    placed = np.full(n, -1, np.int64)
+    shift = np.repeat(ends - np.cumsum(direct_sizes), direct_sizes)
+    placed[np.arange(len(direct)) + shift] = direct
+    out, head = placed.tolist(), (ends - sizes).tolist()
+    before = np.where(np.append(False, larger[:-1]), np.append(0, codes[:-1]), -1).tolist()
     out[head[data[-1]]] = n - 1  # the suffix before the empty one comes first
     head[data[-1]] += 1
     for i in out:
-        if i > 0 and place[i - 1]:
-            byte = data[i - 1]
-            out[head[byte]] = i - 1
-            head[byte] += 1
+        byte = before[i]
+        if byte >= 0:
+            at = head[byte]
+            out[at] = i - 1
+            head[byte] = at + 1
     return np.array(out, np.int64)
 
 
 def common_prefixes(data: bytes, order: np.ndarray, depth: int) -> np.ndarray:
-    """Whether each suffix and the next one in order agree in their first ``depth`` bytes."""
-    n = len(data)
-    codes = np.frombuffer(data + bytes(depth), np.uint8)
+    """Whether each suffix and the next one in order agree in their first ``depth`` bytes, 8 at least."""
+    padded = np.frombuffer(data + bytes(depth + 8), np.uint8)
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(np.uint64).ravel()
     a, b = order[:-1], order[1:]
-    alive = np.flatnonzero(np.maximum(a, b) + depth <= n)
-    step = 1
-    at = 0
-    while at < depth and len(alive):  # most pairs differ early, so look at few bytes first
-        width = min(step, depth - at)
-        window = np.arange(at, at + width)
-        same = (codes[a[alive, None] + window] == codes[b[alive, None] + window]).all(axis=1)
-        alive = alive[same]
-        at, step = at + width, min(32, step * 2)
+    alive = np.flatnonzero(np.maximum(a, b) + depth <= len(data))
+    for at in [*range(0, depth - 8, 8), max(0, depth - 8)]:  # most pairs differ early
+        alive = alive[words[a[alive] + at] == words[b[alive] + at]]
     out = np.zeros(max(0, len(order) - 1), bool)
     out[alive] = True
     return out
