@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.components import connected_components
 from starloom.llm.tables import rows, stored, to_batches
 
-PART_SETS = 4096
+PART_SETS = 2048
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -196,6 +196,8 @@ def _walk(root, i, own, has, ranked, links, found, percent, hundred) -> None:
         node, depth, shared = stack.pop()
         if node.one >= 0 and links.root(node.one) == links.root(i):
             continue
+        if min(node.most, size) * (hundred + percent) < percent * (size + node.least):
+            continue  # all sets below are too small or too large
         grams = node.grams
         if len(grams):
             shared += int(np.count_nonzero(has[grams]))
@@ -253,23 +255,30 @@ def ngram_components(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
 
 def _join_blocks(texts: DataFrame, signed: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between the sets of each block, from one text of each set."""
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
-    one = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(blocks, "node").join(sizes, "component")
-    needed = texts.join(one, "doc_id").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    # Linked sets are of similar size, so a block is joined band by band; see _levels.
+    band = F.array_distinct(F.array(*[F.floor(F.log(x) / math.log(1.5) + 1e-9) for x in (
+        F.col("size"), F.col("size") * (100 / percent))]))
+    one = (signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")).join(blocks, "node")
+           .select("component", "node", "doc_id", F.explode(band).alias("band")))
+    parts = one.groupBy("component", "band").agg(F.count("*").alias("sets")).where("sets > 1").withColumn(
+        "parts", F.ceil(F.col("sets") / PART_SETS).cast("int"))
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
     grid = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(
-        F.least(i, "part").alias("x"), F.greatest(i, "part").alias("y")))
-    cells = needed.select("component", "node", "text", F.explode(grid).alias("cell")).select(
-        "component", "cell.x", "cell.y", "node", "text")
+        F.col("component"), F.col("band"), F.least(i, part).alias("x"), F.greatest(i, part).alias("y")))
+    needed = one.join(parts, ["component", "band"]).groupBy("doc_id", "node").agg(F.flatten(F.collect_list(grid)).alias("cells"))
+    cells = texts.join(needed, "doc_id").select(F.explode("cells").alias("cell"), "node", "text").select("cell.*", "node", "text")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from to_batches(_block_links(rows(batches), NgramSets(words), percent), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    return (cells.repartition("component", "x", "y").sortWithinPartitions("component", "x", "y", "node")
+    # A fixed number of partitions: the work grows faster than the bytes by which Spark would merge them.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.repartition(tasks, "component", "band", "x", "y").sortWithinPartitions("component", "band", "x", "y", "node")
             .mapInArrow(join, "a bigint, b bigint"))
 
 
 def _block_links(records: Iterable[tuple], sets_of: NgramSets, percent: int) -> Iterator[tuple[int, int]]:
-    for _, block in groupby(records, key=lambda r: r[:3]):
+    for _, block in groupby(records, key=lambda r: r[:4]):
         members = {node: own for *_, node, text in block if set_name(own := sets_of(text)) == node}
         if len(members) > 1:
             nodes = list(members)

@@ -129,7 +129,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from to_batches(_repeats(rows(batches), length), SPANS_ARROW)
 
-    some = (wanted.where("not many").select("anchor", "key", "start", "once", "piece").repartition("anchor")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # sorting costs more than its bytes tell
+    some = (wanted.where("not many").select("anchor", "key", "start", "once", "piece").repartition(tasks, "anchor")
             .sortWithinPartitions("anchor").mapInArrow(match, "key bigint, start int, end int"))
     spans = stored(whole.unionByName(some).unionByName(_counted_strings(wanted.where("many"), length))
                    .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
