@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 _WS = r"[\s\x1c-\x1f]"
 STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 NON_ASCII_PATTERN = r"[^\x00-\x7F]"
-SHORT_ZIP_PATTERN = r"^[0-9]{1,4}$"
+SHORT_ZIP_PATTERN = r"^[0-9]{1,4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Date, then optionally time, fraction and zone, every part with its leading zeros.
+ISO_8601_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
+                    r"([ T]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z")
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -19,7 +22,7 @@ def parse_timestamp(c: Column | str) -> Column:
     both accepted. The failure does not depend on the session's ANSI setting.
     """
     c = _col(c)
-    parsed = c.try_cast("timestamp_ntz")
+    parsed = F.when(c.rlike(ISO_8601_PATTERN), c.try_cast("timestamp_ntz"))
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit("not an ISO 8601 timestamp: "), c)))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +13,21 @@ from starloom.operators.checks import key_text
 from starloom.plans import cleaners as C
 from starloom.plans import model as M
 from starloom.sources import read_source_dir
+from starloom.sources.manifest import is_missing
+from starloom.sources.tables import read_source, source_paths
 from starloom.specs import TABLES, WAREHOUSE
 
 
 def staged_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return M.build_star_schema(read_source_dir(spark, source_dir))
+    """The ten staged tables; fails with the names of all sources that are absent."""
+    found = {}
+    for name, path in source_paths(source_dir).items():
+        try:
+            found[name] = read_source(spark, name, path)
+        except AnalysisException as err:
+            if not is_missing(err):
+                raise
+    return M.build_star_schema(found)
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

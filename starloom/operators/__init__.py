@@ -22,7 +22,6 @@ from starloom.operators.frame import (
     drop_null_keys,
     fill_constant,
     project_rename,
-    sized_broadcast,
 )
 from starloom.operators.joins import lookup_join, many_to_one_join
 from starloom.operators.merge import insert_if_absent, upsert_all, upsert_columns
@@ -50,7 +49,6 @@ __all__ = [
     "many_to_one_join",
     "orphan_keys",
     "project_rename",
-    "sized_broadcast",
     "upsert_all",
     "upsert_columns",
 ]

@@ -8,11 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frame import sized_broadcast
 from starloom.specs import ORDER_COL
 
-# Groups a median lookup may have and still be broadcast back onto the rows.
-MEDIAN_LOOKUP_MAX_ROWS = 1_000_000
 
 
 def first_non_null(c: str, order_col: str = ORDER_COL) -> Column:
@@ -80,7 +77,7 @@ def impute_group_median(
     medians = group_median(df, keys, cols).select(
         *keys, *[F.col(c).alias(f"_median_{c}") for c in cols]
     )
-    joined = df.join(sized_broadcast(medians, MEDIAN_LOOKUP_MAX_ROWS), list(keys), "left")
+    joined = df.join(medians, list(keys), "left")
     return joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_median_{c}")).alias(c) if c in cols else F.col(c)

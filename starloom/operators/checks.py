@@ -14,10 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frame import sized_broadcast
 
-# Offending key sets up to this size are broadcast when flagging rows.
-FLAG_LOOKUP_MAX_ROWS = 5_000_000
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,11 +79,11 @@ def failing_rows(
     flags = []
     for i, ks in enumerate(key_sets):
         bad = check_unique(df, ks).select(*ks, F.lit(True).alias(f"_dup{i}"))
-        flagged = flagged.join(sized_broadcast(bad, FLAG_LOOKUP_MAX_ROWS), list(ks), "left")
+        flagged = flagged.join(bad, list(ks), "left")
         flags.append(F.col(f"_dup{i}").isNotNull())
     for i, (col, parent, parent_col) in enumerate(foreign_keys):
         bad = orphan_keys(df, col, parent, parent_col).select(col, F.lit(True).alias(f"_fk{i}"))
-        flagged = flagged.join(sized_broadcast(bad, FLAG_LOOKUP_MAX_ROWS), col, "left")
+        flagged = flagged.join(bad, col, "left")
         flags.append(F.col(f"_fk{i}").isNotNull())
     flags += [F.col(c).isNull() for c in required]
     if not flags:

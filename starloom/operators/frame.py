@@ -1,4 +1,4 @@
-"""Projection helpers: conform to a schema, drop rows with null keys, size-checked broadcast."""
+"""Projection helpers: conform to a schema, drop rows with null keys."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest row count a lookup may have and still be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Shape rows to a target schema: bind by name, cast, and fill unlisted columns with null."""
@@ -41,14 +38,3 @@ def drop_null_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def cast_columns(df: DataFrame, cols: Iterable[str], type_name: str) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(type_name) for c in cols})
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned as is and
-    the planner (with adaptive execution and its skew-join handling) picks the join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -1,4 +1,4 @@
-"""The two joins of the model: a lookup (small side, size-checked broadcast) and a
+"""The two joins of the model: a lookup (usually a small side) and a
 many-to-one join of a large child onto its parent."""
 
 from __future__ import annotations
@@ -7,21 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frame import sized_broadcast
 
-# A lookup is broadcast only when it holds at most this many rows.
-LOOKUP_MAX_ROWS = 1_000_000
-
-
-def lookup_join(
-    df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, max_rows: int = LOOKUP_MAX_ROWS
-) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Left join onto a lookup; unmatched rows get nulls, a key listed twice gives two rows.
 
-    The lookup is broadcast only after a bounded count proves it small; otherwise the
-    planner shuffles both sides (adaptive execution splits skewed partitions).
+    The planner broadcasts the lookup if its bytes allow it and otherwise shuffles both
+    sides (adaptive execution splits skewed partitions).
     """
-    return df.join(sized_broadcast(lookup, max_rows), on, "left")
+    return df.join(lookup, on, "left")
 
 
 def many_to_one_join(

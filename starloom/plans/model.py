@@ -24,8 +24,6 @@ from starloom.operators import (
 from starloom.plans import cleaners as C
 from starloom.specs import BY_STAGE, ORDER_COL, SOURCES
 
-# The category lookup is tiny in practice; it is broadcast only below this size.
-LOOKUP_MAX_ROWS = 1_000_000
 
 
 class MissingSources(KeyError):
@@ -57,7 +55,7 @@ def build_dim_products(products_clean: DataFrame, categories_clean: DataFrame) -
         "product_category_name_english": "product_category_name_english",
         ORDER_COL: "lookup_row_pos",
     })
-    return lookup_join(products_clean, lookup, "product_category_name", LOOKUP_MAX_ROWS)
+    return lookup_join(products_clean, lookup, "product_category_name")
 
 
 def build_fact_order_items(items_clean: DataFrame, orders_clean: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class Extracted:
         return spark.createDataFrame(self.status, STATUS_SCHEMA)
 
 
-def _is_missing(err: Exception) -> bool:
+def is_missing(err: Exception) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
@@ -47,7 +47,7 @@ def extract_sources(
             ).first()
             n = int(row["n"])
         except AnalysisException as err:
-            status.append((name, "missing" if _is_missing(err) else "error", 0))
+            status.append((name, "missing" if is_missing(err) else "error", 0))
             continue
         except Exception:
             status.append((name, "error", 0))

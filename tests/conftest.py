@@ -6,18 +6,16 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from starloom.session import CHECKPOINT_CONF, local_session
+from starloom.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(app="starloom-tests", cores=8, shuffle_partitions=8)
-    if not (session.conf.get(CHECKPOINT_CONF, None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="starloom-tests-"))
+def spark(tmp_path_factory):
+    session = local_session(app="starloom-tests", cores=8, shuffle_partitions=8,
+                            checkpoint_dir=str(tmp_path_factory.mktemp("work")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
