@@ -106,7 +106,7 @@ class Lattice(dict):
         while j:
             pieces.append(text[origin[j]:j])
             j = origin[j]
-        return [p for p in pieces if self._pieces.get(p)]
+        return [p for p in reversed(pieces) if self._pieces.get(p)]
 
 
 class LanguageModel(NamedTuple):
