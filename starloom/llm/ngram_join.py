@@ -7,14 +7,16 @@
    of a slice is linked to the others, so large groups of copies make no pairs.
 3. Join: the sets of a block, their n-grams in one global order (frequent ones first), form a
    compressed trie. Each set walks it, sharing partial overlaps between the sets below a node; a
-   subtree is left when the n-grams still to come can't reach the threshold, or when all
-   its sets are already linked with the walking one. Large blocks are joined as a grid of parts.
+   subtree is left when the n-grams still to come can't reach the threshold, or when none of
+   its sets is both unconnected with the walking one and similar enough by counts per bucket.
+   Large blocks are joined as a grid of parts.
 4. The links found connect all sets that any chain of links connects.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -99,29 +101,12 @@ def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(found)
 
 
-class _Links:
-    """Which sets of a block are linked so far (union-find)."""
-
-    def __init__(self, size: int):
-        self._up = list(range(size))
-
-    def root(self, i: int) -> int:
-        up = self._up
-        while up[i] != i:
-            up[i] = up[up[i]]
-            i = up[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self._up[max(i, j)] = min(i, j)
-
-
 class _Node:
-    __slots__ = ("grams", "children", "members", "least", "most", "one")
+    __slots__ = ("grams", "children", "members", "least", "most", "start", "end")
 
     def __init__(self, grams: np.ndarray):
         self.grams, self.children, self.members = grams, [], []
-        self.least, self.most, self.one = 1 << 60, 0, -1
+        self.least, self.most, self.start, self.end = 1 << 60, 0, 0, 0
 
 
 def _trie(sets: list[np.ndarray]) -> _Node:
@@ -155,65 +140,85 @@ def _trie(sets: list[np.ndarray]) -> _Node:
             depths.append(len(own))
         path[-1].members.append(i)
         before = own
-    _measure(root, sets)
     return root
 
 
-def _measure(root: _Node, sets: list[np.ndarray]) -> None:
-    """Smallest and largest set below each node."""
-    order, todo = [], [root]
+def _measure(root: _Node, sets: list[np.ndarray]) -> list[int]:
+    """Smallest and largest set below each node, and where its sets stand in the returned order."""
+    nodes, todo, members = [], [root], []
     while todo:
         node = todo.pop()
-        order.append(node)
+        nodes.append(node)
+        node.start = len(members)
+        members += node.members
         todo += node.children
-    for node in reversed(order):
+    for node in reversed(nodes):
         sizes = [len(sets[i]) for i in node.members]
         node.least = min([*sizes, *(c.least for c in node.children)], default=0)
         node.most = max([*sizes, *(c.most for c in node.children)], default=0)
+        node.end = max([node.start + len(node.members), *(c.end for c in node.children)])
+    return members
+
+
+def _bucket_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams of each set fall into each bucket. The smaller counts of two sets add up to
+    at least what they share."""
+    buckets = 1 << min(12, max(len(s) for s in sets).bit_length())
+    counts = [np.bincount(s % buckets, minlength=buckets) for s in sets]
+    kind = np.min_scalar_type(max(c.max() for c in counts))
+    return np.stack([c.astype(kind) for c in counts])
 
 
 def link_sets(sets: list[np.ndarray], threshold: tuple[int, int]) -> list[tuple[int, int]]:
     """Links that connect what all pairs with ``hundreds * shared >= percent * union`` connect."""
-    percent, hundred = threshold
+    percent, both = threshold[0], sum(threshold)
     names, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     place = np.empty(len(names), np.int64)
     place[np.argsort(-counts, kind="stable")] = np.arange(len(names))
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(x) for x in np.split(place[where], ends[:-1])]
-    root, links, found = _trie(ranked), _Links(len(sets)), []
-    has = np.zeros(len(names), bool)
+    root = _trie(ranked)
+    order = _measure(root, ranked)
+    ranked = [ranked[i] for i in order]  # from here on, sets are numbered as they stand in the trie
+    sizes, buckets = np.array([len(s) for s in ranked]), _bucket_counts(ranked)
+    group, has, found = np.arange(len(sets)), np.zeros(len(names), bool), []
     for i, own in enumerate(ranked):
-        has[own] = True
-        _walk(root, i, own, has, ranked, links, found, percent, hundred)
-        has[own] = False
+        # Later sets that aren't connected yet and may share enough; the walk leaves all others out.
+        least = -(-percent * (len(own) + sizes) // both)
+        rest = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (np.minimum(sizes, len(own)) >= least)[i + 1:])
+        for part in np.split(rest, range(PART_SETS, len(rest), PART_SETS)):
+            part = part[np.minimum(buckets[part], buckets[i]).sum(axis=1, dtype=np.int64) >= least[part]]
+            if len(part):
+                has[own] = True
+                for j in _walk(root, own, has, part.tolist(), percent, both):
+                    if group[i] != group[j]:
+                        found.append((order[i], order[j]))
+                        group[group == group[j]] = group[i]
+                has[own] = False
     return found
 
 
-def _walk(root, i, own, has, ranked, links, found, percent, hundred) -> None:
+def _walk(root: _Node, own: np.ndarray, has: np.ndarray, wanted: list[int], percent: int, both: int) -> Iterator[int]:
+    """Those of the ``wanted`` sets that link with ``own``."""
     size = len(own)
     stack: list[tuple[_Node, int, int]] = [(root, 0, 0)]
     while stack:
         node, depth, shared = stack.pop()
-        if node.one >= 0 and links.root(node.one) == links.root(i):
+        at = bisect_left(wanted, node.start)
+        if at == len(wanted) or wanted[at] >= node.end:
             continue
-        if min(node.most, size) * (hundred + percent) < percent * (size + node.least):
-            continue  # all sets below are too small or too large
         grams = node.grams
         if len(grams):
             shared += int(np.count_nonzero(has[grams]))
             depth += len(grams)
             left = min(node.most - depth, size - int(np.searchsorted(own, grams[-1], "right")))
             # shared / union >= p is the same as shared * (1 + p) >= p * (size + other size)
-            if (shared + left) * (hundred + percent) < percent * (size + node.least):
+            if (shared + left) * both < percent * (size + node.least):
                 continue
-        for j in node.members:
-            if j != i and shared * (hundred + percent) >= percent * (size + depth) and links.root(i) != links.root(j):
-                links.join(links.root(i), links.root(j))
-                found.append((i, j))
-        below = [*node.members, *(c.one for c in node.children)]
-        if min(below, default=-1) >= 0 and len({links.root(j) for j in below}) == 1:
-            node.one = below[0]
-            continue
+        if shared * both >= percent * (size + depth):
+            while at < len(wanted) and wanted[at] < node.start + len(node.members):
+                yield wanted[at]
+                at += 1
         stack += [(c, depth, shared) for c in node.children]
 
 
