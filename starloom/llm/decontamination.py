@@ -19,16 +19,31 @@ SHINGLE_WORDS = 5
 BROADCAST_SHINGLES = 500_000
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def _shingle(words: Column, start: Column) -> Column:
+    return F.xxhash64(*[F.get(words, start + k) for k in range(SHINGLE_WORDS)])
+
+
 def shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in lower case and without punctuation."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
-    def runs(hashed: Column) -> Column:
-        starts = F.slice(F.sequence(F.lit(0), F.size(hashed)), 1, F.greatest(F.size(hashed) - SHINGLE_WORDS + 1, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashed, i + k) for k in range(SHINGLE_WORDS)]))
+    def runs(words: Column) -> Column:
+        starts = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
+        return F.transform(starts, lambda i: _shingle(words, i))
+
+    # An outer array of one element binds the words, so a text is split once.
+    return F.flatten(F.transform(F.array(_words(text)), runs))
+
 
-    # An outer array of one element binds the words' hashes, so they are computed once per text.
-    return F.flatten(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs))
+def shingle_rows(docs: DataFrame) -> DataFrame:
+    """One row (doc_id, hash) for each of a document's :func:`shingles`; compiled code makes them."""
+    return (docs.select("doc_id", _words(F.col("text")).alias("words"))
+            .select("doc_id", "words", F.posexplode("words").alias("start", "word"))
+            .where(F.col("start") <= F.size("words") - SHINGLE_WORDS)
+            .select("doc_id", _shingle(F.col("words"), F.col("start")).alias("hash")))
 
 
 def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
@@ -57,8 +72,7 @@ def find_contained(docs: DataFrame, benchmark: DataFrame, min_containment: float
     count, highest = sketches.agg(F.count("*"), F.max("hash")).first()
     small = F.broadcast if count <= BROADCAST_SHINGLES else (lambda df: df)
 
-    hashed = docs.select("doc_id", F.explode(shingles(F.col("text"))).alias("hash"))
-    found = (hashed.where(F.col("hash") <= F.lit(highest).cast("bigint")).join(small(sketches), "hash")
+    found = (shingle_rows(docs).where(F.col("hash") <= F.lit(highest).cast("bigint")).join(small(sketches), "hash")
              .select("doc_id", "item").distinct())
     candidates = stored(found.join(small(items), "item").groupBy("doc_id").agg(
         F.collect_set(F.struct("item_id", "shingles")).alias("items")), "benchmark-candidates")
