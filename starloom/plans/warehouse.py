@@ -156,6 +156,11 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {t.name: self.table(t.name) for t in WAREHOUSE}
 
+    def register_views(self) -> None:
+        """Give the session's SQL the published tables under their names, until the next call."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(name)
+
     def staged(self, stage: str) -> DataFrame:
         spec = BY_STAGE[stage]
         gen = self.generation()

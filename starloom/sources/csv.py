@@ -8,11 +8,14 @@ a cluster reads many such files in parallel, one task per file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.tables import bind_by_name
+from starloom.specs import ORDER_COL
 
 # Field values read as null, as pandas' CSV reader does by default.
 NULL_TOKENS = [
@@ -20,6 +23,9 @@ NULL_TOKENS = [
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
+SCHEME = r"^([\w+.-]+:)/+"
+ROW_BITS = 33  # Spark numbers the rows of a partition in the low 33 bits of its ids
+
 
 def null_tokens_to_null(df: DataFrame) -> DataFrame:
     return df.select([
@@ -28,6 +34,18 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Number the rows by file path, then by place in the file; files must be read unsplit."""
+    # Spark writes the same path with one slash or three after the scheme.
+    files = [(re.sub(SCHEME, r"\1/", path), rank) for rank, path in enumerate(sorted(df.inputFiles()))]
+    ranks = df.sparkSession.createDataFrame(files, "_path string, _rank bigint")
+    in_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    placed = df.select("*", F.regexp_replace("_metadata.file_path", SCHEME, "$1/").alias("_path"), in_file.alias("_row"))
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("file not listed: "), "_path")).cast("bigint"))
+    return (placed.join(ranks, "_path", "left")
+            .withColumn(ORDER_COL, F.shiftleft(rank, ROW_BITS) + F.col("_row")).drop("_path", "_rank", "_row"))
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
@@ -42,6 +60,9 @@ def read_csv_table(
     Row endings are detected. In files whose rows end in LF, line breaks inside quoted
     fields are kept exactly (CR LF included); in files whose rows end in CR LF they
     are read as LF unless ``line_sep`` names the row ending.
+
+    Files without the order column ``row_pos`` get it from the order of their rows, if
+    ``multi_line`` is on.
     """
     reader = spark.read
     if line_sep is not None:
@@ -60,4 +81,7 @@ def read_csv_table(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return bind_by_name(null_tokens_to_null(raw), schema)
+    table = null_tokens_to_null(raw)
+    if multi_line and ORDER_COL in schema.fieldNames() and ORDER_COL not in raw.columns:
+        table = with_file_order(table)
+    return bind_by_name(table, schema)

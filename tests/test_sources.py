@@ -49,3 +49,16 @@ def test_extract_reports_missing_empty_and_error(spark, sf001, scratch):
     assert status["products"] == ("error", 0)
     assert status["orders"][0] == "loaded" and status["orders"][1] > 0
     assert set(result.tables) == set(SOURCES) - {"sellers", "category", "products"}
+
+
+def test_plain_csv_rows_keep_their_order_across_files(spark, scratch):
+    folder = scratch.replace("file:", "") + "/plain"
+    os.makedirs(folder)
+    # Made-up sellers; the second file is the larger one, so Spark reads it first.
+    for name, ids in (("a", range(3)), ("b", range(3, 500))):
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n")
+            fh.writelines(f"s{i},1037,x,SP\n" for i in ids)
+    rows = read_csv_table(spark, folder, SOURCES["sellers"].schema).orderBy("row_pos").collect()
+    assert [r["seller_id"] for r in rows] == [f"s{i}" for i in range(500)]
+    assert len({r["row_pos"] for r in rows}) == 500
