@@ -26,9 +26,9 @@ from starloom.session import new_work_dir
 from starloom.sources import extract_sources as extract, read_source_dir, source_paths
 from starloom.specs import SOURCES, WAREHOUSE
 
-# Warehouses loaded in this session, by (application, source folder). Within one
-# session a source folder is treated as unchanging, so reports share one load.
-_LOADED: dict[tuple[str, str], tuple[Warehouse, LoadRun]] = {}
+# The last warehouse loaded in this session from each (application, source folder), with the
+# state its files had. Reports share one load until a file changes.
+_LOADED: dict[tuple[str, str], tuple[frozenset, tuple[Warehouse, LoadRun]]] = {}
 
 
 def load_fresh(spark: SparkSession, source_dir: str) -> tuple[Warehouse, LoadRun]:
@@ -37,11 +37,17 @@ def load_fresh(spark: SparkSession, source_dir: str) -> tuple[Warehouse, LoadRun
     return wh, run_load(wh, read_source_dir(spark, source_dir))
 
 
+def _file_states(spark: SparkSession, source_dir: str) -> frozenset:
+    """Path, time of change and length of every source file; their contents aren't read."""
+    files = spark.read.format("binaryFile").load(list(source_paths(source_dir).values()))
+    return frozenset(map(tuple, files.select("path", "modificationTime", "length").collect()))
+
+
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> tuple[Warehouse, LoadRun]:
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _LOADED:
-        _LOADED[key] = load_fresh(spark, source_dir)
-    return _LOADED[key]
+    key, state = (spark.sparkContext.applicationId, source_dir), _file_states(spark, source_dir)
+    if key not in _LOADED or _LOADED[key][0] != state:
+        _LOADED[key] = state, load_fresh(spark, source_dir)
+    return _LOADED[key][1]
 
 
 def run_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
