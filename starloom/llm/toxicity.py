@@ -7,8 +7,10 @@ negated, is it quoted? They are composed into one machine. Each marked match car
 and a logistic model turns a text's clause sums into a score.
 
 Insults aren't listed here. They are learned from labelled texts as words and word beginnings
-(inflected forms share one) that are much more frequent in toxic texts. The cue words below
-only say how a match is used.
+(inflected forms share one) that are much more frequent in toxic texts. A beginning that is also
+common in clean texts may still tell when several different words of one text share it. A few texts
+are enough to learn an insult if chance can't explain them. The cue words below only say how a match
+is used.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Cue words in English, German, French and Spanish.
@@ -37,7 +39,9 @@ LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = range(4, 9)
 MAX_WORDS = 500_000
 SAMPLE_TEXTS = 12_000
-MAX_PATTERNS = 2_000
+MIN_TEXTS = 3
+MIN_ODDS = 1.5  # natural log
+CHANCE, LIMIT = 8.5, 2.0  # natural logs of likelihood ratios: against plain chance, and against MIN_ODDS (95% limit)
 FEATURES = 6
 
 
@@ -81,20 +85,25 @@ GRAMMAR = compose(compose(_remembering(TARGET, ADDRESSED), _remembering(NEGATION
 
 
 class Lexicon(dict):
-    """Word as written to (symbol, strength, whether a clause ends after it), or None if it is plain."""
+    """Word as written to (symbol, strength, whether a clause ends after it, kin), or None if it is plain.
+
+    Kin are the word's beginnings that count only if another word of the text shares them, each with the word.
+    """
 
     def __init__(self, patterns: dict[str, float]):
         super().__init__()
-        self._patterns = patterns
+        self.patterns = patterns
         self._cues = {w: CLASSES[kind] for kind, words in CUES.items() for w in words.split()}
 
-    def __missing__(self, word: str) -> tuple[int, float, bool] | None:
+    def __missing__(self, word: str) -> tuple[int, float, bool, list[tuple[str, str]]] | None:
         if len(self) >= MAX_WORDS:
             self.clear()
-        strength = max((self._patterns.get(p, 0.0) for w in LETTERS.findall(word) for p in patterns_of(w)), default=0.0)
+        own = [(p, w) for w in LETTERS.findall(word) for p in patterns_of(w)]
+        strength = max((self.patterns.get(p, 0.0) for p, _ in own), default=0.0)
+        kin = [(p + "*", w) for p, w in own if p[-1] == "*" and p + "*" in self.patterns]
         symbol = INSULT if strength else self._cues.get(word.strip(".,;:!?\"'()"), OTHER)
         ends = word[-1] in ".,;:!?"
-        found = self[word] = (symbol, strength or 1.0, ends) if symbol or ends else None
+        found = self[word] = (symbol, strength or 1.0, ends, kin) if symbol or ends or kin else None
         return found
 
 
@@ -103,6 +112,12 @@ def patterns_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) > n)]
 
 
+def patterns_in(text: str) -> set[str]:
+    """Patterns of all words of a text, and (with two stars) the beginnings that different words share."""
+    seen = Counter(p for w in set(LETTERS.findall(text.lower())) for p in patterns_of(w))
+    return {*seen, *(p + "*" for p, n in seen.items() if n > 1)}
+
+
 def clause_features(text: str | None, lexicon: Lexicon) -> list[float]:
     """Strength of the matches that are plain, addressed, negated, reported; threats; strength per word."""
     sums = [0.0] * FEATURES
@@ -110,11 +125,15 @@ def clause_features(text: str | None, lexicon: Lexicon) -> list[float]:
         return sums
     words = text.lower().split()
     found = [m for m in map(lexicon.__getitem__, words)]
-    if not any(m and m[0] >= THREAT for m in found):
+    kin = Counter(p for p, _ in {k for m in found if m and m[3] for k in m[3]})
+    shared = {p: lexicon.patterns[p] for p, n in kin.items() if n > 1}
+    if not shared and not any(m and m[0] >= THREAT for m in found):
         return sums
     state = 0
     for match in found:
-        symbol, strength, ends = match or (OTHER, 0.0, False)
+        symbol, strength, ends, kin = match or (OTHER, 0.0, False, ())
+        if shared and (together := max((shared.get(p, 0.0) for p, _ in kin), default=0.0)):
+            symbol, strength = INSULT, max(together, strength if symbol == INSULT else 0.0)
         state, marks = GRAMMAR.moves[state][symbol]
         if symbol == INSULT:
             sums[3 if marks & REPORTED else 2 if marks & NEGATED else 1 if marks & ADDRESSED else 0] += strength
@@ -148,6 +167,14 @@ def _fit(x: np.ndarray, y: np.ndarray) -> list[float]:
     return w.tolist()
 
 
+def _evidence(share: float) -> Column:
+    """Log likelihood ratio for more than this share of toxic texts among those with a pattern; 0 if there are fewer."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    texts = toxic + clean
+    ratio = toxic * F.log(toxic / texts / share) + F.when(clean > 0, clean * F.log(clean / texts / (1 - share))).otherwise(0)
+    return F.when(toxic > share * texts, ratio).otherwise(0)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Learn insults and weights from at most ``sample`` labelled texts, drawn by a hash of their id.
 
@@ -162,7 +189,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXT
         for batch in batches:
             seen = (Counter(), Counter())
             for toxic, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                seen[toxic > 0].update({p for w in set(LETTERS.findall(text.lower())) for p in patterns_of(w)} | {""})
+                seen[toxic > 0].update(patterns_in(text) | {""})
             keys = list(seen[1] | Counter({"": seen[0][""]}))  # patterns of clean texts alone aren't insults
             keys += [k for k in seen[0] if k not in seen[1] and seen[0][k] > 1 and k]
             yield pa.record_batch({"pattern": pa.array(keys, pa.string()), "toxic": pa.array([seen[1][k] for k in keys], pa.int64()),
@@ -178,9 +205,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXT
         share = (toxic + 1e-9) / (toxic + clean + 1)
         return ToxicityModel({}, [0.0] * FEATURES + [float(np.log(share / (1 - share)))])
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1)))
-    best = (counts.where((F.col("pattern") != "") & (F.col("toxic") >= max(3, 0.02 * toxic))).withColumn("odds", odds)
-            .where("odds > 1.5").orderBy(F.desc(F.col("odds") * F.col("toxic")), "pattern").limit(MAX_PATTERNS))
-    patterns = {r["pattern"]: r["odds"] for r in best.collect()}
+    clear = (counts.where((F.col("pattern") != "") & (F.col("toxic") >= MIN_TEXTS))
+             .where((_evidence(toxic / (toxic + clean)) > CHANCE)
+                    & (_evidence(toxic / (toxic + clean * float(np.exp(-MIN_ODDS)))) > LIMIT))
+             .select("pattern", odds.alias("odds")))
+    patterns = {r["pattern"]: r["odds"] for r in clear.collect()}
     counts.unpersist()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
