@@ -3,8 +3,10 @@
 1. Each text becomes a set of hashed word n-grams. Equal sets are one node from here on.
 2. Blocks: the hash range is cut into slices, whose number depends on the size of the set. Two linked
    sets differ in so few n-grams that some slices hold exactly the same ones (the chance that
-   none does is below 1e-9); equal slices put them into one block. Only the smallest set
-   of a slice is linked to the others, so large groups of copies make no pairs.
+   none does is below 1e-9); equal slices put them into one block. Sets of fewer than ten n-grams
+   are too small for that: of those, linked ones always share one of their first n-grams in the order of
+   the hashes. Only the smallest set of a slice or first n-gram is linked to the others, so large groups of
+   copies make no pairs.
 3. Join: the sets of a block, their n-grams in one global order (frequent ones first), form a
    compressed trie. Each set walks it, sharing partial overlaps between the sets below a node; a
    subtree is left when the n-grams still to come can't reach the threshold, or when none of
@@ -29,6 +31,7 @@ from starloom.llm.components import connected_components
 from starloom.llm.tables import rows, stored, to_batches
 
 PART_SETS = 2048
+SMALL_SET = 10
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -86,10 +89,17 @@ def _levels(size: int, threshold: float) -> list[int]:
     return [band, top] if top > band else [band]
 
 
+def first_grams(grams: np.ndarray, threshold: float) -> np.ndarray:
+    """One hash for each of the n-grams that a linked set can't miss all of: without them too few are left to share."""
+    return _mixed(grams[:len(grams) - math.ceil(threshold * len(grams) - 1e-9) + 1] ^ SEEDS[2])
+
+
 def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """One hash for each slice that holds n-grams. Small sets are cut in three ways, as their
-    slices are often empty."""
-    found = []
+    """One hash for each slice that holds n-grams; smaller sets are cut in three ways, as their slices are
+    often empty. Sets below ``SMALL_SET`` and those that may link with them have their first n-grams."""
+    found = [first_grams(grams, threshold)] if len(grams) * threshold < SMALL_SET else []
+    if len(grams) < SMALL_SET:
+        return found[0]
     for level in _levels(len(grams), threshold):
         m = slice_count(math.ceil(1.5 ** (level + 1)), threshold)
         for way in range(3 if level <= 10 else 1):

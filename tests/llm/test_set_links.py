@@ -32,3 +32,18 @@ def test_links_connect_what_all_pairs_connect(monkeypatch, edits, percent):
     links = ngram_join.link_sets(sets, (percent, 100))
     assert set(map(frozenset, links)) <= set(map(frozenset, pairs))
     assert _groups(len(sets), links) == _groups(len(sets), pairs)
+
+
+def test_small_linked_sets_share_a_signature():
+    # All five hashes fall into the same slice, however the slices are cut.
+    grams = np.array([1640572994654484464, 2492090653401037754, 2605539086445985706, 4415586853957397856, 4977610123805721976], np.uint64)
+    rng = np.random.default_rng(5)
+    pairs = [(grams, np.delete(grams, i), 0.8) for i in range(5)]
+    for threshold in (0.8, 0.85):
+        for size in range(1, 13):
+            for _ in range(50):
+                own = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+                left = rng.permutation(own)[:max(1, int(np.ceil(threshold * size - 1e-9)))]
+                pairs.append((own, np.sort(left), threshold))
+    for a, b, threshold in pairs:
+        assert np.intersect1d(ngram_join.signatures(a, threshold), ngram_join.signatures(b, threshold)).size
