@@ -10,12 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (decontamination, lattice_lm, mixing, ngram_join, packed_ids, repeated_spans, token_counts,
-                          topk, toxicity)
+from starloom.llm import (decontamination, filter_audit, lattice_lm, mixing, ngram_join, packed_ids, quality,
+                          repeated_spans, token_alignment, token_counts, topk, toxicity)
 from starloom.llm.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"  # the vocabulary of byte_bpe_50k.json
 TOXIC_SCORE = 0.3
 
 
@@ -77,3 +78,21 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def index_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to packed files and index them from there."""
     return packed_ids.index_token_ids(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document reads like those labelled good, with the figures its rules use."""
+    docs = read_table(spark, folder, "documents")
+    ratios = quality.learn_ratios(docs, read_table(spark, folder, "labels").where("quality = 1"))
+    return quality.judge_quality(docs, ratios)
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS),
+                                        tokenizer_file(PIECE_VOCABULARY))
