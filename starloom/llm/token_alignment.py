@@ -16,6 +16,7 @@ import base64
 import functools
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import rows, stored
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
-BYTE_LEVEL_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRIDE = 16
 CHUNK_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 23
@@ -71,13 +72,6 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, at[both]
 
 
-class Tokens(NamedTuple):
-    """Tokens of several texts in a row: ids, and how many bytes each covers."""
-
-    ids: np.ndarray
-    sizes: np.ndarray
-
-
 class TokenizerPair:
     """A byte-level tokenizer from a rank file and a sentencepiece model, with their tokens' bytes."""
 
@@ -100,14 +94,18 @@ class TokenizerPair:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both; none if the text is empty or one of them doesn't give back its bytes."""
-        if not text:
-            return [], []
-        data = b" " + text.encode()
-        a, b = self.first.encode_ordinary(" " + text), self.second.encode(text)
-        same = (b"".join(map(table.__getitem__, ids)) == data for table, ids in ((self.first_bytes, a), (self.second_bytes, b)))
-        return (a, b) if all(same) else ([], [])
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of both for each text; none if the text is empty or the second changes its bytes.
+
+        The first maps every byte to a token, so it never does.
+        """
+        second = self.second.encode(texts, num_threads=1)
+        for k, (text, ids) in enumerate(zip(texts, second)):
+            if b"".join(map(self.second_bytes.__getitem__, ids)) != b" " + text.encode():
+                second[k] = []
+        nothing = np.zeros(0, np.uint32)
+        first = [self.first.encode_to_numpy(" " + t, disallowed_special=()) if ids else nothing for t, ids in zip(texts, second)]
+        return first, second
 
 
 @functools.lru_cache(maxsize=2)
@@ -131,6 +129,12 @@ def _spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
 
 
+def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id and number of each group's distinct tokens, by group."""
+    keys, counts = np.unique(group << PAIR_BITS | ids, return_counts=True)
+    return keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1), counts
+
+
 def _digests(pair: TokenizerPair, ids: list[np.ndarray], counts: list[np.ndarray], text_groups: np.ndarray) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; '' for texts without any."""
     ends = [c.cumsum() for c in counts]
@@ -147,25 +151,29 @@ def _digests(pair: TokenizerPair, ids: list[np.ndarray], counts: list[np.ndarray
 
 def align(pair: TokenizerPair, texts: list[str | None]) -> Chunk:
     """Align all tokens of several texts at once."""
-    encoded = [pair.encode(t or "") for t in texts]
-    per_text = [np.array([len(e[which]) for e in encoded], np.int64) for which in (0, 1)]
-    ids = [np.fromiter((i for e in encoded for i in e[which]), np.int64, per_text[which].sum()) for which in (0, 1)]
+    first, second = pair.encode([t or "" for t in texts])
+    per_text = [np.array(list(map(len, encoded)), np.int64) for encoded in (first, second)]
+    ids = [np.concatenate(first).astype(np.int64), np.fromiter(chain.from_iterable(second), np.int64, per_text[1].sum())]
     at = common_ends(*(sizes[i].cumsum() for sizes, i in zip(pair.sizes, ids, strict=True)))
     counts = [np.diff(ranks, prepend=-1) for ranks in at]  # tokens per group
     owner = np.repeat(np.arange(len(texts)), per_text[0])[at[0]]  # text of each group
     text_groups = np.bincount(owner, minlength=len(texts))
-
-    # Every first token meets all second tokens of its group.
-    partners = np.repeat(counts[1], counts[0])
-    start = np.repeat(at[1] + 1 - counts[1], counts[0])
-    second = ids[1][np.repeat(start, partners) + _spread(partners)]
-    code = (np.repeat(ids[0], partners) << PAIR_BITS) | second
-    text = np.repeat(np.repeat(owner, counts[0]), partners)
+    n_links = np.zeros(len(texts), np.int64)
+    np.add.at(n_links, owner, counts[0] * counts[1])
+
+    # Every distinct first token of a group meets every distinct second one; a repeated token counts in the weight.
+    groups = np.arange(len(owner))
+    (group_a, a, n_a), (group_b, b, n_b) = (_distinct(np.repeat(groups, c), i) for c, i in zip(counts, ids, strict=True))
+    in_group = np.bincount(group_b, minlength=len(groups))
+    partners = in_group[group_a]
+    meets = np.repeat((in_group.cumsum() - in_group)[group_a], partners) + _spread(partners)
+    code = (np.repeat(a, partners) << PAIR_BITS) | b[meets]
+    text = np.repeat(owner[group_a], partners)
     order = np.lexsort((code, text))
     code, text = code[order], text[order]
     new = np.flatnonzero(np.diff(code, prepend=-1) | np.diff(text, prepend=-1))
-    links = np.diff(np.append(new, len(code)))
-    n_links = np.bincount(text, minlength=len(texts))
+    weights = (np.repeat(n_a, partners) * n_b[meets])[order]
+    links = np.add.reduceat(weights, new) if len(new) else weights
     return Chunk([*per_text, text_groups, n_links], _digests(pair, ids, counts, text_groups), text[new], code[new], links)
 
 
