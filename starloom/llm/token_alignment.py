@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -31,8 +32,10 @@ from starloom.llm.tables import rows, stored
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+KEPT_WORDS = 300_000
 STRIDE = 16
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 23
 PAIR_BITS = 20  # of a pair's code, for the second tokenizer's id
 
@@ -72,6 +75,11 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, at[both]
 
 
+def _spread(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each of several runs of the given lengths."""
+    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+
+
 class TokenizerPair:
     """A byte-level tokenizer from a rank file and a sentencepiece model, with their tokens' bytes."""
 
@@ -89,23 +97,63 @@ class TokenizerPair:
         self.written = [f"{i}{mark}" for table, marks in ((self.first_bytes, ",|"), (self.second_bytes, ",;"))
                         for i in range(len(table)) for mark in marks]
         self.second_written = 2 * len(self.first_bytes)
+        if any("▁" in piece.lstrip("▁") for piece in map(self.second.id_to_piece, range(self.second.vocab_size()))):
+            raise ValueError("only models whose pieces end before a space can be used word by word")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without any known word."""
+        self.numbers: dict[str, int] = {}
+        self.changed = np.zeros(0, bool)
+        self.ids, self.counts, self.starts = ([np.zeros(0, np.int64)] * 2 for _ in range(3))
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
-        """Ids of both for each text; none if the text is empty or the second changes its bytes.
-
-        The first maps every byte to a token, so it never does.
+    def _learn(self, words: list[str]) -> None:
+        """Keep the tokens of new words, each with a space before it."""
+        edges = [not w or w[0].isspace() or w[-1].isspace() for w in words]
+        alone = [w for w, edge in zip(words, edges) if edge]
+        joined = [w for w, edge in zip(words, edges) if not edge]
+        first = [self.first.encode_to_numpy(" " + w, disallowed_special=()) for w in alone]
+        counts = [np.array(list(map(len, first)), np.int64)]
+        if joined:  # one call for all; the offsets where words end cut its tokens
+            first.append(self.first.encode_to_numpy(" " + " ".join(joined), disallowed_special=()))
+            stops = np.array([len(w.encode()) + 1 for w in joined]).cumsum()
+            ends = np.searchsorted(self.sizes[0][first[-1]].cumsum(), stops, "right")
+            counts.append(np.diff(ends, prepend=0))
+        words = alone + joined
+        second = self.second.encode(words, num_threads=1)
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.changed = np.append(self.changed, [
+            b"".join(map(self.second_bytes.__getitem__, ids)) != b" " + w.encode() for w, ids in zip(words, second)])
+        self.ids = [np.concatenate([self.ids[0], *first]).astype(np.int64),
+                    np.append(self.ids[1], np.fromiter(chain.from_iterable(second), np.int64))]
+        self.counts = [np.concatenate([self.counts[0], *counts]), np.append(self.counts[1], np.array(list(map(len, second)), np.int64))]
+        self.starts = [c.cumsum() - c for c in self.counts]
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both, all ids and their number per text; none if the text is empty or the second
+        tokenizer changes its bytes. The first maps every byte to a token, so it never does.
+
+        Neither joins bytes across a single space between two words, so each word is encoded once.
         """
-        second = self.second.encode(texts, num_threads=1)
-        for k, (text, ids) in enumerate(zip(texts, second)):
-            if b"".join(map(self.second_bytes.__getitem__, ids)) != b" " + text.encode():
-                second[k] = []
-        nothing = np.zeros(0, np.uint32)
-        first = [self.first.encode_to_numpy(" " + t, disallowed_special=()) if ids else nothing for t, ids in zip(texts, second)]
-        return first, second
+        if len(self.numbers) > KEPT_WORDS:
+            self._forget()
+        words = [WORD_BREAK.split(t) if t else [] for t in texts]
+        if new := {w for some in words for w in some}.difference(self.numbers):
+            self._learn(list(new))
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, words)))
+        whole = ~np.isin(text, text[self.changed[which]])
+        which, text = which[whole], text[whole]
+        encoded = []
+        for ids, counts, starts in zip(self.ids, self.counts, self.starts):
+            per_text = np.zeros(len(texts), np.int64)
+            np.add.at(per_text, text, counts[which])
+            encoded.append((ids[np.repeat(starts[which], counts[which]) + _spread(counts[which])], per_text))
+        return encoded
 
 
 @functools.lru_cache(maxsize=2)
@@ -124,18 +172,13 @@ class Chunk(NamedTuple):
     links: np.ndarray
 
 
-def _spread(counts: np.ndarray) -> np.ndarray:
-    """0, 1, ... within each of several runs of the given lengths."""
-    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
-
-
 def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, id and number of each group's distinct tokens, by group."""
     keys, counts = np.unique(group << PAIR_BITS | ids, return_counts=True)
     return keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1), counts
 
 
-def _digests(pair: TokenizerPair, ids: list[np.ndarray], counts: list[np.ndarray], text_groups: np.ndarray) -> list[str]:
+def _digests(pair: TokenizerPair, ids: tuple[np.ndarray, ...], counts: list[np.ndarray], text_groups: np.ndarray) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; '' for texts without any."""
     ends = [c.cumsum() for c in counts]
     order = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
@@ -151,9 +194,7 @@ def _digests(pair: TokenizerPair, ids: list[np.ndarray], counts: list[np.ndarray
 
 def align(pair: TokenizerPair, texts: list[str | None]) -> Chunk:
     """Align all tokens of several texts at once."""
-    first, second = pair.encode([t or "" for t in texts])
-    per_text = [np.array(list(map(len, encoded)), np.int64) for encoded in (first, second)]
-    ids = [np.concatenate(first).astype(np.int64), np.fromiter(chain.from_iterable(second), np.int64, per_text[1].sum())]
+    ids, per_text = zip(*pair.encode([t or "" for t in texts]), strict=True)
     at = common_ends(*(sizes[i].cumsum() for sizes, i in zip(pair.sizes, ids, strict=True)))
     counts = [np.diff(ranks, prepend=-1) for ranks in at]  # tokens per group
     owner = np.repeat(np.arange(len(texts)), per_text[0])[at[0]]  # text of each group

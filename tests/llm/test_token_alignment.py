@@ -100,6 +100,15 @@ def test_small_chunks_give_the_same_links(files, monkeypatch):
     assert whole.links.tolist() == [n for c in single for n in c.links.tolist()]
 
 
+def test_words_are_learned_anew_when_too_many_are_kept(files, monkeypatch):
+    pair = ta.TokenizerPair(*files)
+    texts = made_up_texts()
+    whole = [ids.tolist() for ids, _ in pair.encode([t or "" for t in texts])]
+    monkeypatch.setattr(ta, "KEPT_WORDS", 50)
+    parts = [pair.encode([t or ""]) for t in texts]
+    assert whole == [[i for part in parts for i in part[which][0].tolist()] for which in (0, 1)]
+
+
 def test_repeated_rows_and_empty_tables(spark, files):
     docs = spark.createDataFrame([(7, "same text"), (7, "same text"), (None, "same text")], "doc_id long, text string")
     rows = ta.align_tokens(docs, *files).collect()
