@@ -1,10 +1,14 @@
 """The warehouse load: stage a modelled batch, merge it, check it, publish all or nothing.
 
 ``run_warehouse_load`` is the end-to-end job: read the nine sources, clean and
-model them, clear staging, stage the ten tables, merge them into the current
-warehouse as a new run, check the merged run (keys, required columns, foreign
-keys) and publish it only if every check passes. Running it again on the same
+model them, clear staging, stage the ten tables, write the rows they add to the
+current warehouse or change in it, check these rows (keys, required columns, foreign
+keys) and publish them only if every check passes. Running it again on the same
 input changes nothing. A rejected or interrupted run publishes nothing.
+
+A load writes about as many rows as its batch changes. Stored rows have passed the
+checks before and no merge deletes a row, so they are only looked up by the keys that
+the changed rows hold or refer to.
 """
 
 from __future__ import annotations
@@ -18,17 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import failing_rows
-from starloom.plans.loads import LOADS
+from starloom.plans.loads import load_changes
 from starloom.plans.model import build_star_schema
-from starloom.plans.warehouse import Warehouse, WriteResult, new_id
+from starloom.plans.warehouse import CHANGE, UPDATE, Warehouse, WriteResult, new_id
 from starloom.specs import TABLES, WAREHOUSE
 
 LOADED = "loaded"
 REJECTED = "rejected"
 
-DIMENSIONS = [t.name for t in WAREHOUSE if not t.name.startswith("fact_")]
 FACTS = [t.name for t in WAREHOUSE if t.name.startswith("fact_")]
 
+# A table of so many parts is written as one again by the next load that adds to it.
+MAX_PARTS = 100
+
 # The part a counted key plays in each check it takes part in.
 ROLES_TYPE = ("array<struct<check_name:string,table_name:string,columns:string,"
               "child_rows:bigint,parent:boolean,failing:bigint>>")
@@ -100,11 +106,34 @@ def _roles_sql() -> str:
     END"""
 
 
+def _parent_sql() -> str:
+    """The parent key that a counted reference (t, cols, k) needs, as a struct."""
+    cases = " ".join(f"WHEN t = '{spec.name}' AND cols = '{fk.column}' THEN "
+                     f"named_struct('t', '{fk.parent}', 'cols', '{fk.parent_column}', 'k', k)"
+                     for spec in WAREHOUSE for fk in spec.foreign_keys)
+    return f"CASE {cases} END"
+
+
+def _stored_counts(counts: DataFrame, unchanged: Mapping[str, DataFrame]) -> DataFrame:
+    """Counted keys of unchanged rows, as far as the counted rows hold or refer to them."""
+    wanted = counts.where("kind IN ('key', 'ref')").selectExpr(
+        f"CASE kind WHEN 'key' THEN named_struct('t', t, 'cols', cols, 'k', k) ELSE {_parent_sql()} END AS w"
+    ).selectExpr("w.*").distinct()
+    keys = [df.selectExpr(f"'{name}' AS t", f"'{','.join(ks)}' AS cols", f"{_key_sql(ks)} AS k").where("k IS NOT NULL")
+            for name, df in unchanged.items() for ks in TABLES[name].key_sets]
+    return (reduce(DataFrame.union, keys).join(wanted, ["t", "cols", "k"], "left_semi")
+            .groupBy("t", "cols", "k").agg(F.count(F.lit(1)).alias("n")).selectExpr("t", "'key' AS kind", "cols", "k", "n"))
+
+
 def integrity_checks(
-    tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
+    tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None,
+    unchanged: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Every check on the merged tables, and the required-column check on the batch.
 
+    With ``unchanged``, ``tables`` hold only the changed rows and ``unchanged`` the others of
+    the same tables, which have passed the checks before.
+
     One row per check that fails: ``table_name``, ``check_name`` (unique, not_null,
     foreign_key, batch_not_null), ``columns`` and ``failing_rows``.
 
@@ -122,11 +151,15 @@ def integrity_checks(
     """
     branches = []
     for spec in WAREHOUSE:
-        branches.append(_check_facts(tables[spec.name], spec.name, spec, True, "null"))
-        if batch is not None:
+        if spec.name in tables:
+            branches.append(_check_facts(tables[spec.name], spec.name, spec, True, "null"))
+        if batch is not None and spec.name in batch:
             branches.append(_check_facts(batch[spec.name], spec.name, spec, False, "batch_null"))
     counts = reduce(DataFrame.union, branches).groupBy("t", "kind", "cols", "k").agg(
         F.count(F.lit(1)).alias("n"))
+    if unchanged:
+        stored = _stored_counts(counts, unchanged)
+        counts = counts.union(stored).groupBy("t", "kind", "cols", "k").agg(F.sum("n").alias("n"))
     per_key = (
         counts.selectExpr("k", f"explode({_roles_sql()}) AS r")
         .selectExpr("k", "r.*")
@@ -145,13 +178,6 @@ def integrity_checks(
     )
 
 
-def collect_checks(
-    tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
-) -> list[tuple[str, str, str, int]]:
-    """Run every check as one job; one row per failing check and per required column."""
-    return [tuple(r) for r in integrity_checks(tables, batch).collect()]
-
-
 def violations_per_table(
     tables: Mapping[str, DataFrame], failing_tables: set[str]
 ) -> dict[str, int]:
@@ -182,45 +208,92 @@ class MergeResult:
         return {t for t, _, _, n in self.checks if n}
 
 
+def _write(wh: Warehouse, run: str, tables: Mapping[str, DataFrame]) -> dict[str, WriteResult]:
+    """Write folders of a run, dimensions before facts; raise if any write failed."""
+    facts = [name for name in tables if name in FACTS]
+    written = wh.write_run(tables, run, order=[[n for n in tables if n not in facts], facts])
+    failed = [f"{r.name}: {r.error}" for r in written.values() if not r.ok]
+    if failed:
+        raise RuntimeError("merge failed, nothing published: " + "; ".join(failed))
+    return written
+
+
+def _replace_parts(wh: Warehouse, run: str, written: Mapping[str, WriteResult]) -> dict[str, list[str]]:
+    """The parts of each table that hold its unchanged rows after a run.
+
+    Parts that lost rows to the run's updates are written anew without them. So are all parts
+    of a table that has gathered ``MAX_PARTS`` of them.
+    """
+    parts = {t.name: wh.parts(t.name) for t in WAREHOUSE}
+    kept = {}
+    for name, result in written.items():
+        changed = wh.spark.read.parquet(f"{wh.root}/runs/{run}/{name}") if result.updates else None
+        touched = set(parts[name])
+        if len(touched) < MAX_PARTS:
+            touched = set() if changed is None else {r[0] for r in changed.where("part IS NOT NULL").select("part").distinct().collect()}
+        if touched:
+            rows = wh.read_parts(name, sorted(touched))
+            if changed is not None:
+                keys = list(TABLES[name].key)
+                rows = rows.join(changed.where(F.col(CHANGE) == UPDATE).select(keys), keys, "left_anti")
+            kept[f"{name}-kept"] = rows
+            parts[name] = [p for p in parts[name] if p not in touched]
+    for folder, result in _write(wh, run, kept).items():
+        if result.rows:
+            parts[folder.removesuffix("-kept")].append(f"{run}/{folder}")
+    return parts
+
+
+def _count_violations(tables: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], batch: Mapping[str, DataFrame],
+                      checks: list[tuple[str, str, str, int]]) -> dict[str, int]:
+    """Rows of each table failing any check. A batch row without a required value counts too if
+    the merge left it out because its key is stored."""
+    counts = violations_per_table(tables, {t for t, check, _, _ in checks if check != "batch_not_null"})
+    for name in {t for t, check, _, _ in checks if check == "batch_not_null"}:
+        spec = TABLES[name]
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required_columns])
+        counts[name] += batch[name].where(missing).join(stored[name].select(*spec.key), list(spec.key), "left_semi").count()
+    return counts
+
+
 def merge_warehouse(wh: Warehouse, count_violations: bool = False) -> MergeResult:
     """Apply the staged batch to the stored warehouse, all ten tables or none.
 
-    Dimensions are merged and written before the fact; everything goes to a new,
-    unpublished run. The merged run is checked and published only if clean; staging
-    is cleared only after success, so a rejected batch stays staged for inspection.
+    The rows that the batch adds or changes, dimensions before the fact, go to a new,
+    unpublished run. They are checked and published only if clean; staging is cleared
+    only after success, so a rejected batch stays staged for inspection.
     """
     stored = wh.tables()
     batch = {t.name: wh.staged(t.stage) for t in WAREHOUSE}
     staged_rows = wh.staged_counts()
     stored_counts = wh.row_counts()
-    current = wh.published()
-    # A table whose batch is empty is unchanged by every load policy: the new run
-    # keeps pointing at the stored files instead of rewriting them.
-    reused = {t.name: wh.location(t.name) for t in WAREHOUSE
-              if staged_rows[t.stage] == 0 and current is not None and t.name in current[1]}
-    merged = {name: LOADS[name](stored[name], batch[name]) for name in TABLES
-              if name not in reused}
     run = new_id()
-    written = wh.write_run(merged, run, order=[[n for n in DIMENSIONS if n in merged],
-                                               [n for n in FACTS if n in merged]])
-    failed = [r for r in written.values() if not r.ok]
-    if failed:
-        raise RuntimeError("merge failed, nothing published: "
-                           + "; ".join(f"{r.name}: {r.error}" for r in failed))
-    for name in reused:
-        written[name] = WriteResult(name, stored_counts[name], True, 0.0)
-    run_tables = wh.run_tables(run, locations=reused)
-    checks = collect_checks(run_tables, batch)
-    bad_tables = {t for t, _, _, n in checks if n}
-    counts = {n: r.rows for n, r in written.items()}
-    if bad_tables:
-        result = MergeResult(REJECTED, run, stored_counts, written, checks)
+    written = _write(wh, run, {
+        name: load_changes(name, stored[name] if wh.parts(name) else None, batch[name])
+        for name, spec in TABLES.items() if staged_rows[spec.stage]})
+    changed = {name: [f"{run}/{name}"] for name, r in written.items() if r.rows}
+    kept = _replace_parts(wh, run, written)
+    parts = {name: kept[name] + changed.get(name, []) for name in TABLES}
+    merged = {name: wh.read_parts(name, parts[name]) for name in TABLES}
+    if not written:
+        checks = wh.spark.createDataFrame([], "table_name string")
+    elif wh.checked:
+        checks = integrity_checks({name: wh.read_parts(name, p) for name, p in changed.items()},
+                                  {name: batch[name] for name in written},
+                                  {name: wh.read_parts(name, p) for name, p in kept.items() if p})
+    else:
+        checks = integrity_checks(merged, batch)
+    failing = [tuple(r) for r in checks.collect()]
+    counts = {name: stored_counts[name] + (written[name].rows - written[name].updates if name in written else 0)
+              for name in TABLES}
+    if failing:
+        result = MergeResult(REJECTED, run, stored_counts, written, failing)
         if count_violations:
-            result.violations = violations_per_table(run_tables, bad_tables)
+            result.violations = _count_violations(merged, stored, batch, failing)
         return result
-    wh.mark_published(run, counts, reused)
+    wh.mark_published(run, counts, parts)
     wh.clear_staging()
-    return MergeResult(LOADED, run, counts, written, checks,
+    return MergeResult(LOADED, run, counts, written, failing,
                        {t.name: 0 for t in WAREHOUSE} if count_violations else {})
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import distinct_on, insert_if_absent, upsert_all, upsert_columns
+from starloom.plans.warehouse import CHANGE, CHANGED_COLUMNS, INSERT, UPDATE
 from starloom.specs import ORDER_COL, TABLES
 
 Load = Callable[[DataFrame, DataFrame], DataFrame]
@@ -96,6 +97,45 @@ LOADS: dict[str, Load] = {
 assert set(LOADS) == set(TABLES)
 
 
+# Columns that a load overwrites in a stored row with the same key; other tables only take new keys.
+OVERWRITTEN: dict[str, list[str]] = {
+    "dim_products": [c for c in TABLES["dim_products"].columns if c != "product_id"],
+    "dim_customers": ["customer_zip_code_prefix", "customer_city", "customer_state"],
+    "dim_sellers": [c for c in TABLES["dim_sellers"].columns if c != "seller_id"],
+    "dim_orders": ["order_status"],
+    "dim_orders_details": [c for c in TABLES["dim_orders_details"].columns if c not in ("review_id", "order_id")],
+}
+
+
+def load_changes(table: str, stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The rows that a load adds to ``stored`` (None: nothing yet) or changes in it, with their
+    values after it.
+
+    The table's columns are followed by ``change``, ``changed_columns`` and ``part``, the part
+    that holds the row's former version. Only the keys of the stored table are compared with the
+    batch; whole rows are read where the load may overwrite some columns, for matching keys.
+    """
+    spec, overwritten = TABLES[table], OVERWRITTEN.get(table, [])
+    incoming = load_into_empty(batch.sparkSession, table, batch)
+    if stored is None:
+        return incoming.select("*", F.lit(INSERT).alias(CHANGE), *(
+            F.lit(None).cast(kind).alias(c) for c, kind in ((CHANGED_COLUMNS, "array<string>"), ("part", "string"))))
+    keys = list(spec.key)
+    part = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1)
+    old = F.struct(part.alias("part"), *(spec.columns if overwritten else []))
+    matching = stored.select(*keys, old.alias("old")).join(incoming.select(keys), keys, "left_semi")
+    both = incoming.join(matching, keys, "left")
+    is_new = F.col("old").isNull()
+    if not overwritten:
+        return both.where(is_new).select(*spec.columns, F.lit(INSERT).alias(CHANGE),
+                                         F.lit(None).cast("array<string>").alias(CHANGED_COLUMNS), "old.part")
+    differing = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in overwritten)))
+    values = [c if c in keys or c in overwritten else F.when(is_new, F.col(c)).otherwise(F.col(f"old.{c}")).alias(c)
+              for c in spec.columns]
+    return (both.withColumn(CHANGED_COLUMNS, F.when(~is_new, differing)).where(is_new | (F.size(CHANGED_COLUMNS) > 0))
+            .select(*values, F.when(is_new, INSERT).otherwise(UPDATE).alias(CHANGE), CHANGED_COLUMNS, "old.part"))
+
+
 def load_into_empty(spark, table: str, batch: DataFrame) -> DataFrame:
     """The table a load gives when nothing is stored yet."""
     empty = spark.createDataFrame([], TABLES[table].schema)

@@ -1,10 +1,11 @@
 """Warehouse and staging tables on plain Parquet, published all or nothing.
 
 Parquet has no multi-table transaction and Spark cannot overwrite a table it is
-reading, so every merge writes all ten tables of a new *run* to its own folder,
-checks them there, and only then appends one row to the publish log. Readers
-take the latest published run. A run that is rejected or stopped half-way is
-never in the log, so it is invisible; the previous warehouse stays current.
+reading, so every merge writes the rows it adds or changes to the folder of a new
+*run*, checks them there, and only then appends one row to the publish log. A table
+is the rows of all folders (its *parts*) that the latest log row lists for it. A run
+that is rejected or stopped half-way is never in the log, so it is invisible; the
+previous warehouse stays current.
 
 Staging works the same way: clearing staging starts a new, empty *generation*
 (one row in the staging log), and appends go to the current generation. Nothing
@@ -12,9 +13,10 @@ is deleted; old runs and generations can be removed by retention housekeeping.
 
 Layout under ``root``::
 
-    _log/published/   one JSON row per published run (id, time, row counts, table folders)
+    _log/published/   one JSON row per published run (id, time, row counts, parts of each table)
     _log/staging/     one JSON row per staging generation
-    runs/<run>/<table>/            Parquet
+    runs/<run>/<table>/            Parquet: the rows that the run adds or changes
+    runs/<run>/<table>-kept/       Parquet: unchanged rows of older parts it replaces
     staging/<generation>/<stage>/  Parquet, appended
 
 This assumes a single writer per warehouse root.
@@ -31,14 +33,21 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from starloom.sources.manifest import is_missing
 from starloom.specs import BY_STAGE, TABLES, WAREHOUSE
 
 PUBLISH_LOG_SCHEMA = (
-    "id string, published_at double, counts map<string,bigint>, locations map<string,string>")
+    "id string, published_at double, counts map<string,bigint>, parts map<string,array<string>>, "
+    "checked boolean")
 STAGING_LOG_SCHEMA = "id string, created_at double"
 
+# What a run notes beside each row that it adds or changes.
+CHANGE, CHANGED_COLUMNS = "change", "changed_columns"
+INSERT, UPDATE = "insert", "update"
+CHANGE_FIELDS = [StructField(CHANGE, StringType()), StructField(CHANGED_COLUMNS, ArrayType(StringType()))]
+
 # Independent table writes are submitted together so small tables do not wait
 # on large ones; the scheduler shares the cluster between them.
 WRITE_CONCURRENCY = 10
@@ -56,6 +65,7 @@ class WriteResult:
     ok: bool
     seconds: float
     error: str | None = None
+    updates: int = 0  # rows that replace a stored one
 
 
 def run_parallel(tasks: Mapping[str, Callable[[], WriteResult]]) -> dict[str, WriteResult]:
@@ -65,15 +75,18 @@ def run_parallel(tasks: Mapping[str, Callable[[], WriteResult]]) -> dict[str, Wr
 
 
 def write_parquet(df: DataFrame, path: str, mode: str, name: str) -> WriteResult:
-    """Write ``df`` and count its rows during the same job."""
+    """Write ``df`` and count its rows, and the updates among them, during the same job."""
     start = time.perf_counter()
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    is_update = F.col(CHANGE) == UPDATE if CHANGE in df.columns else F.lit(False)
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-        rows = int(obs.get["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(is_update).alias("updates")).write.mode(
+            mode).parquet(path)
+        found = obs.get
     except Exception as err:  # reported per table; the caller decides
         return WriteResult(name, 0, False, time.perf_counter() - start, str(err).splitlines()[0])
-    return WriteResult(name, rows, True, time.perf_counter() - start)
+    return WriteResult(name, int(found["rows"]), True, time.perf_counter() - start,
+                       updates=int(found["updates"]))
 
 
 class Warehouse:
@@ -84,7 +97,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple[str, dict[str, int]] | None = None
-        self._locations: dict[str, str] = {}
+        self._parts: dict[str, list[str]] = {}
+        # Whether every published row has passed the integrity checks.
+        self.checked = True
         # Rows appended to each staging table of the current generation by this object.
         self._staged_rows: dict[str, int] | None = None
         self._generation: str | None = None
@@ -96,8 +111,10 @@ class Warehouse:
     def _read_log(self, kind: str, schema: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).json(f"{self.root}/_log/{kind}")
-        except AnalysisException:
-            return None
+        except AnalysisException as err:
+            if is_missing(err):
+                return None
+            raise
 
     def _append_log(self, kind: str, rows: list[tuple], schema: str) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(
@@ -111,7 +128,8 @@ class Warehouse:
             row = None if log is None else log.orderBy(F.desc("id")).first()
             if row is not None:
                 self._published = (row["id"], dict(row["counts"] or {}))
-                self._locations = dict(row["locations"] or {})
+                self._parts = {name: list(parts) for name, parts in row["parts"].items()}
+                self.checked = row["checked"]
         return self._published
 
     def generation(self) -> str | None:
@@ -122,36 +140,32 @@ class Warehouse:
         return self._generation
 
     # ----------------------------------------------------------- tables
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        """A written table; a missing folder is an error (the warehouse is damaged)."""
-        return self.spark.read.schema(schema).parquet(path)
+    def read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        """Rows of some parts of a table; a missing folder is an error (the warehouse is damaged)."""
+        schema = TABLES[name].schema
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/runs/{part}" for part in parts])
 
     def _read_staged(self, path: str, schema: StructType) -> DataFrame:
         """A staging table; one never appended to in this generation reads as empty."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def run_path(self, run: str, table: str) -> str:
-        return f"{self.root}/runs/{run}/{table}"
+        except AnalysisException as err:
+            if is_missing(err):
+                return self.spark.createDataFrame([], schema)
+            raise
 
     def stage_path(self, generation: str, stage: str) -> str:
         return f"{self.root}/staging/{generation}/{stage}"
 
+    def parts(self, name: str) -> list[str]:
+        """The parts a published table consists of, as ``<run>/<folder>``."""
+        return self._parts.get(name, []) if self.published() else []
+
     def table(self, name: str) -> DataFrame:
         """A published warehouse table (empty, with its schema, before the first run)."""
-        spec = TABLES[name]
-        current = self.published()
-        if current is None or name not in current[1]:
-            return self.spark.createDataFrame([], spec.schema)
-        return self._read(self.location(name), spec.schema)
-
-    def location(self, name: str) -> str:
-        """Folder holding a published table (a table a run left unchanged stays where
-        an earlier run wrote it)."""
-        current = self.published()
-        return self._locations.get(name) or self.run_path(current[0], name)
+        return self.read_parts(name, self.parts(name))
 
     def tables(self) -> dict[str, DataFrame]:
         return {t.name: self.table(t.name) for t in WAREHOUSE}
@@ -230,43 +244,47 @@ class Warehouse:
     def write_run(
         self, tables: Mapping[str, DataFrame], run: str, order: list[list[str]] | None = None
     ) -> dict[str, WriteResult]:
-        """Write tables into an unpublished run folder, in groups (e.g. dimensions, then fact)."""
-        groups = order or [list(tables)]
+        """Write folders of an unpublished run, in groups (e.g. dimensions, then fact)."""
         results: dict[str, WriteResult] = {}
-        for group in groups:
+        for group in order or [list(tables)]:
             tasks = {
-                name: (lambda d=tables[name].select(TABLES[name].columns),
-                       p=self.run_path(run, name), n=name: write_parquet(d, p, "errorifexists", n))
+                name: (lambda d=tables[name], p=f"{self.root}/runs/{run}/{name}", n=name:
+                       write_parquet(d, p, "errorifexists", n))
                 for name in group
             }
             results.update(run_parallel(tasks))
         return results
 
-    def run_tables(self, run: str, names: list[str] | None = None,
-                   locations: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
-        """Tables of a run; ``names`` lists those it holds (default: all ten) and
-        ``locations`` those it reuses from earlier runs."""
-        held = set(names) if names is not None else {t.name for t in WAREHOUSE}
-        where = dict(locations or {})
-        return {t.name: self._read(where.get(t.name) or self.run_path(run, t.name), t.schema)
-                if t.name in held else self.spark.createDataFrame([], t.schema)
-                for t in WAREHOUSE}
-
-    def mark_published(self, run: str, counts: Mapping[str, int],
-                       locations: Mapping[str, str] | None = None) -> None:
-        where = {n: (locations or {}).get(n) or self.run_path(run, n) for n in counts}
-        self._append_log(
-            "published", [(run, time.time(), dict(counts), where)], PUBLISH_LOG_SCHEMA
-        )
+    def mark_published(self, run: str, counts: Mapping[str, int], parts: Mapping[str, list[str]],
+                       checked: bool = True) -> None:
+        self._append_log("published", [(run, time.time(), dict(counts), dict(parts), checked)], PUBLISH_LOG_SCHEMA)
         self._published = (run, dict(counts))
-        self._locations = where
+        self._parts = {name: list(p) for name, p in parts.items()}
+        self.checked = checked
 
     def publish(self, tables: Mapping[str, DataFrame]) -> str:
         """Write and publish a complete warehouse without checks (used to create one)."""
         run = new_id()
-        results = self.write_run(tables, run)
+        results = self.write_run({name: df.select(TABLES[name].columns) for name, df in tables.items()}, run)
         failed = [r.name for r in results.values() if not r.ok]
         if failed:
             raise RuntimeError(f"could not write {', '.join(failed)}")
-        self.mark_published(run, {n: r.rows for n, r in results.items()})
+        self.mark_published(run, {n: r.rows for n, r in results.items()}, {n: [f"{run}/{n}"] for n in results}, checked=False)
         return run
+
+    def changes(self) -> dict[str, DataFrame]:
+        """Rows that the latest published run added or changed, for each table with any.
+
+        They hold the table's columns with the new values, then ``change`` (``insert`` or
+        ``update``) and ``changed_columns`` (null for an insert).
+        """
+        current = self.published()
+        if current is None or not self.checked:
+            return {}
+        found = {}
+        for name, spec in TABLES.items():
+            part = f"{current[0]}/{name}"
+            if part in self.parts(name):
+                schema = StructType([*spec.schema.fields, *CHANGE_FIELDS])
+                found[name] = self.spark.read.schema(schema).parquet(f"{self.root}/runs/{part}")
+        return found

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.sources.manifest import is_missing
+
 BATCH_COL = "_batch"
 
 
@@ -64,8 +66,10 @@ def current_view(
     rest = [c for c in cols if c not in keys]
     try:
         log = spark.read.parquet(changelog)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if is_missing(err):
+            return spark.createDataFrame([], schema)
+        raise
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), F.col(BATCH_COL)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(cols)
