@@ -413,4 +413,37 @@ REFERENCE_SQL.update({
         FROM po JOIN dim_orders o USING (order_id)
         LEFT JOIN dim_customers c USING (customer_id)
         GROUP BY 1, 2, 3""",
+    "build_order_mart": f"""
+        WITH {WAREHOUSE_CTES},
+        i AS (SELECT order_id, count(*) AS item_count, sum(total_item_cost) AS item_cost FROM fact_order_items GROUP BY 1),
+        p AS (SELECT order_id, count(*) AS payment_count, sum(payment_value) AS paid FROM dim_order_payments GROUP BY 1),
+        r AS (SELECT order_id, count(*) AS review_count, avg(review_score) AS avg_review_score
+              FROM dim_orders_details GROUP BY 1)
+        SELECT o.order_id, o.order_purchase_timestamp, o.order_status, c.customer_unique_id, c.customer_state,
+               coalesce(item_count, 0) AS item_count, item_cost, coalesce(payment_count, 0) AS payment_count, paid,
+               round(paid - item_cost, 2) AS payment_gap, coalesce(review_count, 0) AS review_count, avg_review_score
+        FROM dim_orders o LEFT JOIN dim_customers c USING (customer_id)
+        LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id)""",
+    "freight_by_distance": f"""
+        WITH {WAREHOUSE_CTES},
+        placed AS (
+          SELECT f.freight_value, o.delivery_time_days, radians(a.geolocation_lat) AS y1, radians(b.geolocation_lat) AS y2,
+                 radians(b.geolocation_lng - a.geolocation_lng) AS dx
+          FROM fact_order_items f LEFT JOIN dim_orders o USING (order_id)
+          LEFT JOIN dim_customers c USING (customer_id) LEFT JOIN dim_sellers s USING (seller_id)
+          LEFT JOIN stage_geolocation a ON a.geolocation_zip_code_prefix = s.seller_zip_code_prefix
+          LEFT JOIN stage_geolocation b ON b.geolocation_zip_code_prefix = c.customer_zip_code_prefix)
+        SELECT CAST(floor(6371 * 2 * asin(sqrt(least(1, pow(sin((y2 - y1) / 2), 2)
+                 + cos(y1) * cos(y2) * pow(sin(dx / 2), 2)))) / 100) * 100 AS INTEGER) AS distance_from_km,
+               count(*) AS items, avg(freight_value) AS avg_freight, avg(delivery_time_days) AS avg_delivery_days
+        FROM placed GROUP BY 1""",
+    "customer_cohort_retention": f"""
+        WITH {WAREHOUSE_CTES},
+        active AS (SELECT DISTINCT c.customer_unique_id AS person, date_trunc('month', o.order_purchase_timestamp) AS m
+                   FROM dim_orders o JOIN dim_customers c USING (customer_id)),
+        dated AS (SELECT m, min(m) OVER (PARTITION BY person) AS first FROM active),
+        counts AS (SELECT first, datediff('month', first, m) AS since, count(*) AS people FROM dated GROUP BY 1, 2)
+        SELECT strftime(first, '%Y-%m') AS cohort_month, CAST(since AS INTEGER) AS months_since, people,
+               people / max(people) FILTER (WHERE since = 0) OVER (PARTITION BY first) AS retention
+        FROM counts""",
 })

@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.compare import multiset_difference
+from starloom.operators.checks import key_text
+from starloom.operators.compare import cell_differences, multiset_difference
 from starloom.plans import analytics
-from starloom.plans.cleaners import clean_orders
+from starloom.plans.cleaners import clean_order_items, clean_orders, clean_reviews
+from starloom.plans.history import customer_addresses
 from starloom.plans.load_run import (
     LoadRun,
     load_report as report_frame,
@@ -21,10 +23,11 @@ from starloom.plans.load_run import (
     stage_batch,
 )
 from starloom.plans.model import build_star_schema
+from starloom.plans.quarantine import TIMESTAMP_COLUMNS, malformed_values, split_malformed
 from starloom.plans.warehouse import Warehouse
 from starloom.session import new_work_dir
-from starloom.sources import extract_sources as extract, read_source_dir, source_paths
-from starloom.specs import SOURCES, WAREHOUSE
+from starloom.sources import extract_sources as extract, read_source, read_source_dir, read_sources, source_paths
+from starloom.specs import ORDER_COL, SOURCES, TABLES, WAREHOUSE
 
 # The last warehouse loaded in this session from each (application, source folder), with the
 # state its files had. Reports share one load until a file changes.
@@ -109,6 +112,92 @@ def rerun_same_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, per_table)
 
 
+def load_files(spark: SparkSession, paths: Mapping[str, str], fmt: str) -> DataFrame:
+    """Load exports of any format into an empty warehouse, each from the file its caller names:
+    rows, nulls (over all columns) and outcome per warehouse table."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), new=True)
+    run = run_load(wh, read_sources(spark, paths, fmt))
+    nulls = [wh.table(name).agg(F.lit(name).alias("table_name"), F.coalesce(F.sum(
+        sum((F.col(c).isNull().cast("int") for c in spec.columns), F.lit(0))), F.lit(0)).cast("long").alias("null_values"))
+        for name, spec in TABLES.items()]
+    return run_frame(spark, run).join(reduce(DataFrame.union, nulls), "table_name").select(
+        "table_name", "row_count", "null_values", "outcome")
+
+
+def change_report(wh: Warehouse) -> DataFrame:
+    """One row per warehouse row that the latest load added or changed: table_name, row_key,
+    change, and the changed columns of an update."""
+    empty = wh.spark.createDataFrame([], "table_name string, row_key string, change string, changed_columns string")
+    return reduce(DataFrame.union, [df.select(
+        F.lit(name).alias("table_name"), key_text(TABLES[name].key).alias("row_key"), "change",
+        F.array_join("changed_columns", ",").alias("changed_columns")) for name, df in wh.changes().items()], empty)
+
+
+def publish_sql_tables(spark: SparkSession, source_dir: str, database: str = "default") -> DataFrame:
+    """Load every source row, publish the ten tables under their names in ``database``, and
+    describe them from there: each column's place, type and filled rows."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), new=True, sql_database=database)
+    run_load(wh, read_source_dir(spark, source_dir))
+    described = []
+    for name in TABLES:
+        df = spark.table(f"{database}.{name}")
+        columns = F.array(*(F.struct(
+            F.lit(c).alias("column_name"), F.lit(place).cast("int").alias("column_position"), F.lit(kind).alias("data_type"),
+            F.col("row_count"), F.col(f"n{place}").alias("filled_rows")) for place, (c, kind) in enumerate(df.dtypes, 1)))
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), *(F.count(c).alias(f"n{i}") for i, c in enumerate(df.columns, 1)))
+        described.append(counts.select(F.lit(name).alias("table_name"), F.explode(columns).alias("c")).select("table_name", "c.*"))
+    return reduce(DataFrame.union, described)
+
+
+RECONCILED = ["dim_orders", "fact_order_items", "dim_customers", "dim_sellers", "dim_products"]
+
+
+def reconcile_with_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells of the loaded warehouse that the exports correct in a later row.
+
+    A load keeps the first row of each key. The same load of the exports in reversed order
+    keeps the last one, so the cells in which both warehouses differ are outdated.
+    """
+    stored, _ = loaded_warehouse(spark, source_dir)
+    sources = read_source_dir(spark, source_dir)
+    latest = Warehouse(spark, new_work_dir(spark, "latest"), new=True)
+    run_load(latest, {name: df if name == "category" else df.withColumn(ORDER_COL, -F.col(ORDER_COL))
+                      for name, df in sources.items()})
+    return reduce(DataFrame.union, [
+        cell_differences(stored.table(name), latest.table(name), TABLES[name].key).select(
+            F.lit(name).alias("table_name"), "row_key", "column_name", F.col("first_value").alias("stored_value"),
+            F.col("second_value").alias("latest_value")) for name in RECONCILED])
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address each customer has had, as versions in file order."""
+    return customer_addresses(read_source_dir(spark, source_dir)["customers"])
+
+
+# The second delivery's files, and how their rows are cleaned.
+RESENT = {
+    "orders": ("shop_resent_orders", clean_orders),
+    "order_items": ("shop_resent_order_items", clean_order_items),
+    "order_review": ("shop_resent_reviews", clean_reviews),
+}
+
+
+def quarantine_malformed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the re-sent orders, items and reviews, setting aside rows with a malformed timestamp.
+
+    The rows set aside are stored as given, the others cleaned; the result names each bad value.
+    """
+    work = new_work_dir(spark, "quarantine")
+    found = []
+    for name, (stem, clean) in RESENT.items():
+        columns = TIMESTAMP_COLUMNS[name]
+        rows = split_malformed(read_source(spark, name, f"{source_dir.rstrip('/')}/{stem}.parquet"), columns)
+        clean(rows.good).write.parquet(f"{work}/cleaned/{name}")
+        rows.bad.write.parquet(f"{work}/set_aside/{name}")
+        found.append(malformed_values(name, spark.read.schema(rows.bad.schema).parquet(f"{work}/set_aside/{name}"), columns))
+    return reduce(DataFrame.union, found)
+
+
 # --------------------------------------------------------------- backfill
 
 def month_batches(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -202,4 +291,7 @@ average_order_value_by_month = _report_job("average_order_value_by_month")
 freight_share_by_seller_state = _report_job("freight_share_by_seller_state")
 seller_delivery_performance = _report_job("seller_delivery_performance")
 customer_state_revenue = _report_job("customer_state_revenue")
+build_order_mart = _report_job("build_order_mart")
+freight_by_distance = _report_job("freight_by_distance")
+customer_cohort_retention = _report_job("customer_cohort_retention")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.checks import key_text
+
 
 def multiset_difference(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: ``rows_first``, ``rows_second`` and ``changed_rows`` (rows present in one
@@ -24,3 +28,19 @@ def multiset_difference(first: DataFrame, second: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.abs(F.col("a") - F.col("b"))), F.lit(0)).cast("long")
         .alias("changed_rows"),
     )
+
+
+def cell_differences(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells in which two versions of a table differ, for the keys that both hold.
+
+    Columns: ``row_key`` (key values joined by ``|``), ``column_name``, ``first_value`` and
+    ``second_value``, the last two as text. Null equals null only.
+    """
+    keys = list(keys)
+    others = [c for c in first.columns if c not in keys]
+    both = first.select(*keys, F.struct(*others).alias("a")).join(second.select(*keys, F.struct(*others).alias("b")), keys)
+    cells = F.array_compact(F.array(*(
+        F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.struct(
+            F.lit(c).alias("column_name"), F.col(f"a.{c}").cast("string").alias("first_value"),
+            F.col(f"b.{c}").cast("string").alias("second_value"))) for c in others)))
+    return both.select(key_text(keys).alias("row_key"), F.explode(cells).alias("c")).select("row_key", "c.*")

@@ -14,7 +14,7 @@ the changed rows hold or refer to.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import failing_rows
+from starloom.plans.findings import failed_rows
 from starloom.plans.loads import load_changes
 from starloom.plans.model import build_star_schema
 from starloom.plans.warehouse import CHANGE, UPDATE, Warehouse, WriteResult, new_id
@@ -114,14 +115,19 @@ def _parent_sql() -> str:
     return f"CASE {cases} END"
 
 
-def _stored_counts(counts: DataFrame, unchanged: Mapping[str, DataFrame]) -> DataFrame:
-    """Counted keys of unchanged rows, as far as the counted rows hold or refer to them."""
+def _stored_counts(counts: DataFrame, unchanged: Mapping[str, DataFrame], changed: Iterable[str]) -> DataFrame | None:
+    """Counted keys of unchanged rows, as far as the counted rows of ``changed`` tables hold or refer
+    to them. Primary keys are left out unless they are referred to: a merge repeats none."""
+    keys = {(fk.parent, (fk.parent_column,)) for t in changed for fk in TABLES[t].foreign_keys}
+    keys |= {(t, ks) for t in changed for ks in TABLES[t].unique}
+    held = [unchanged[t].selectExpr(f"'{t}' AS t", f"'{','.join(ks)}' AS cols", f"{_key_sql(ks)} AS k").where("k IS NOT NULL")
+            for t, ks in sorted(keys) if t in unchanged]
+    if not held:
+        return None
     wanted = counts.where("kind IN ('key', 'ref')").selectExpr(
         f"CASE kind WHEN 'key' THEN named_struct('t', t, 'cols', cols, 'k', k) ELSE {_parent_sql()} END AS w"
     ).selectExpr("w.*").distinct()
-    keys = [df.selectExpr(f"'{name}' AS t", f"'{','.join(ks)}' AS cols", f"{_key_sql(ks)} AS k").where("k IS NOT NULL")
-            for name, df in unchanged.items() for ks in TABLES[name].key_sets]
-    return (reduce(DataFrame.union, keys).join(wanted, ["t", "cols", "k"], "left_semi")
+    return (reduce(DataFrame.union, held).join(wanted, ["t", "cols", "k"], "left_semi")
             .groupBy("t", "cols", "k").agg(F.count(F.lit(1)).alias("n")).selectExpr("t", "'key' AS kind", "cols", "k", "n"))
 
 
@@ -157,8 +163,8 @@ def integrity_checks(
             branches.append(_check_facts(batch[spec.name], spec.name, spec, False, "batch_null"))
     counts = reduce(DataFrame.union, branches).groupBy("t", "kind", "cols", "k").agg(
         F.count(F.lit(1)).alias("n"))
-    if unchanged:
-        stored = _stored_counts(counts, unchanged)
+    stored = _stored_counts(counts, unchanged, tables) if unchanged else None
+    if stored is not None:
         counts = counts.union(stored).groupBy("t", "kind", "cols", "k").agg(F.sum("n").alias("n"))
     per_key = (
         counts.selectExpr("k", f"explode({_roles_sql()}) AS r")
@@ -288,6 +294,9 @@ def merge_warehouse(wh: Warehouse, count_violations: bool = False) -> MergeResul
               for name in TABLES}
     if failing:
         result = MergeResult(REJECTED, run, stored_counts, written, failing)
+        findings = failed_rows(merged, batch, failing)
+        if findings is not None:
+            wh.keep_findings(run, findings)
         if count_violations:
             result.violations = _count_violations(merged, stored, batch, failing)
         return result

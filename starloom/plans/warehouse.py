@@ -17,6 +17,7 @@ Layout under ``root``::
     _log/staging/     one JSON row per staging generation
     runs/<run>/<table>/            Parquet: the rows that the run adds or changes
     runs/<run>/<table>-kept/       Parquet: unchanged rows of older parts it replaces
+    findings/<run>/                Parquet: the rows that made a rejected run fail
     staging/<generation>/<stage>/  Parquet, appended
 
 This assumes a single writer per warehouse root.
@@ -35,6 +36,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from starloom.plans.findings import FINDINGS_SCHEMA
 from starloom.sources.manifest import is_missing
 from starloom.specs import BY_STAGE, TABLES, WAREHOUSE
 
@@ -92,8 +94,10 @@ def write_parquet(df: DataFrame, path: str, mode: str, name: str) -> WriteResult
 class Warehouse:
     """A warehouse root holding published runs, their log, and staging generations."""
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        """``new=True`` declares an unused root, so its (absent) logs are not read."""
+    def __init__(self, spark: SparkSession, root: str, new: bool = False, sql_database: str | None = None):
+        """``new=True`` declares an unused root, so its (absent) logs are not read. With
+        ``sql_database``, that database shows the tables of every accepted load by name."""
+        self.sql_database = sql_database
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple[str, dict[str, int]] | None = None
@@ -204,6 +208,8 @@ class Warehouse:
         """
         if with_staging and self.generation() is None:
             self.clear_staging()
+        if self.sql_database:
+            self.create_sql_tables()
 
     def clear_staging(self) -> None:
         """Start a new, empty staging generation; schemas are the declared ones."""
@@ -261,6 +267,8 @@ class Warehouse:
         self._published = (run, dict(counts))
         self._parts = {name: list(p) for name, p in parts.items()}
         self.checked = checked
+        if self.sql_database:
+            self.create_sql_tables()
 
     def publish(self, tables: Mapping[str, DataFrame]) -> str:
         """Write and publish a complete warehouse without checks (used to create one)."""
@@ -272,6 +280,33 @@ class Warehouse:
         self.mark_published(run, {n: r.rows for n, r in results.items()}, {n: [f"{run}/{n}"] for n in results}, checked=False)
         return run
 
+    # ---------------------------------------------------------- findings
+    def keep_findings(self, run: str, findings: DataFrame) -> None:
+        """Store the rows that made a run fail; clearing staging leaves them."""
+        findings.write.parquet(f"{self.root}/findings/{run}")
+
+    def findings(self, run: str) -> DataFrame:
+        """The rows that made a run fail, one per failed check and row."""
+        return self.spark.read.schema(FINDINGS_SCHEMA).parquet(f"{self.root}/findings/{run}")
+
+    # -------------------------------------------------------- SQL tables
+    def create_sql_tables(self) -> None:
+        """Point the ten tables of ``sql_database`` at the published rows.
+
+        They are views of the session's catalog, so with a shared metastore every session
+        sees them. Each is replaced in one step and reads whole parts, which no load changes.
+        """
+        for name, spec in TABLES.items():
+            columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema)
+            parts = self.parts(name)
+            if parts:
+                rows = f"SELECT {columns} FROM parquet.`{self.root}/runs/{{{','.join(parts)}}}`"
+            else:
+                nothing = ", ".join(f"NULL AS {c}" for c in spec.columns)
+                rows = f"SELECT {columns} FROM (SELECT {nothing}) WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_database}.{name} AS {rows}")
+
+    # ----------------------------------------------------------- changes
     def changes(self) -> dict[str, DataFrame]:
         """Rows that the latest published run added or changed, for each table with any.
 

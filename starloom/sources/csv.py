@@ -1,9 +1,8 @@
 """CSV scan with a header, quoted line breaks, doubled quotes and the usual null tokens.
 
 Fields are read as text and cast by header name afterwards: an explicit reader
-schema would bind by position. A file with quoted line breaks cannot be split,
-so ``multi_line`` is on by default only because exports with free text need it;
-a cluster reads many such files in parallel, one task per file.
+schema would bind by position. Spark splits large files between tasks, except with
+``multi_line``, which texts with quoted line breaks need: then each file is one task.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ NULL_TOKENS = [
 
 SCHEME = r"^([\w+.-]+:)/+"
 ROW_BITS = 33  # Spark numbers the rows of a partition in the low 33 bits of its ids
+FILE_BITS = 44  # a file's rows are numbered below 2^44, as a file of 16 TB has fewer
 
 
 def null_tokens_to_null(df: DataFrame) -> DataFrame:
@@ -35,15 +35,22 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
-    """Number the rows by file path, then by place in the file; files must be read unsplit."""
+    """Number the rows by file path, then by place in the file, however Spark splits the files.
+
+    A row's number is the offset of its split plus the rows read before it in its partition.
+    These are fewer than the split's bytes, as a split of full size fills a partition; only a
+    file's last split may share one. So numbers ascend with gaps and depend on the splits,
+    but their order doesn't.
+    """
     # Spark writes the same path with one slash or three after the scheme.
     files = [(re.sub(SCHEME, r"\1/", path), rank) for rank, path in enumerate(sorted(df.inputFiles()))]
     ranks = df.sparkSession.createDataFrame(files, "_path string, _rank bigint")
-    in_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
-    placed = df.select("*", F.regexp_replace("_metadata.file_path", SCHEME, "$1/").alias("_path"), in_file.alias("_row"))
+    before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    placed = df.select("*", F.regexp_replace("_metadata.file_path", SCHEME, "$1/").alias("_path"),
+                       (F.col("_metadata.file_block_start") + before).alias("_row"))
     rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("file not listed: "), "_path")).cast("bigint"))
-    return (placed.join(ranks, "_path", "left")
-            .withColumn(ORDER_COL, F.shiftleft(rank, ROW_BITS) + F.col("_row")).drop("_path", "_rank", "_row"))
+    return (placed.join(F.broadcast(ranks), "_path", "left")  # a row per file
+            .withColumn(ORDER_COL, F.shiftleft(rank, FILE_BITS) + F.col("_row")).drop("_path", "_rank", "_row"))
 
 
 def read_csv_table(
@@ -61,8 +68,7 @@ def read_csv_table(
     fields are kept exactly (CR LF included); in files whose rows end in CR LF they
     are read as LF unless ``line_sep`` names the row ending.
 
-    Files without the order column ``row_pos`` get it from the order of their rows, if
-    ``multi_line`` is on.
+    Files without the order column ``row_pos`` get it from the order of their rows.
     """
     reader = spark.read
     if line_sep is not None:
@@ -82,6 +88,6 @@ def read_csv_table(
         .csv(path)
     )
     table = null_tokens_to_null(raw)
-    if multi_line and ORDER_COL in schema.fieldNames() and ORDER_COL not in raw.columns:
+    if ORDER_COL in schema.fieldNames() and ORDER_COL not in raw.columns:
         table = with_file_order(table)
     return bind_by_name(table, schema)

@@ -35,7 +35,7 @@ def read_source(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     if fmt == "csv":
         from starloom.sources.csv import read_csv_table
 
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, multi_line=SOURCES[name].free_text)
     return bind_by_name(spark.read.format(fmt).load(path), schema)
 
 

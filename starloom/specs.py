@@ -61,6 +61,7 @@ class SourceSpec:
     name: str
     file_stem: str
     schema: StructType
+    free_text: bool = False  # holds texts with line breaks
 
 
 SOURCES: dict[str, SourceSpec] = {
@@ -81,7 +82,7 @@ SOURCES: dict[str, SourceSpec] = {
         SourceSpec("order_review", "shop_reviews", schema(
             ("review_id", S), ("order_id", S), ("review_score", L), ("review_comment_title", S),
             ("review_comment_message", S), ("review_creation_date", S),
-            ("review_answer_timestamp", S), (ORDER_COL, L))),
+            ("review_answer_timestamp", S), (ORDER_COL, L)), free_text=True),
         SourceSpec("orders", "shop_orders", schema(
             ("order_id", S), ("customer_id", S), ("order_status", S),
             *[(c, S) for c in ORDER_TIMESTAMPS], (ORDER_COL, L))),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -100,8 +101,45 @@ def test_changed_rows_are_checked_against_stored_ones(spark, sources, scratch):
     assert {"fact_order_items", "dim_order_payments"} <= orphans
     assert rows_of(wh.tables()) == before
 
-    wh.clear_staging()
+    wh.clear_staging()  # the findings stay
+    found = wh.findings(result.merge.run)
+    per_check = {(r["table_name"], r["check_name"], r["column_name"]): r["count"]
+                 for r in found.groupBy("table_name", "check_name", "column_name").count().collect()}
+    assert per_check == {(table, check.replace("not_null", "required"), columns): n
+                         for table, check, columns, n in result.merge.checks if check != "batch_not_null"}
+    twice = found.where("check_name = 'unique'").collect()
+    assert {r["offending_value"] for r in twice} == {stored_review} and {r["in_batch"] for r in twice} == {True, False}
+    assert all(json.loads(r["row_data"])["review_id"] == stored_review for r in twice)
     stage_batch(wh, late)
     batch = {t.name: wh.staged(t.stage) for t in WAREHOUSE}
     whole = {tuple(r) for r in integrity_checks(stored_after(wh, batch), batch).collect()}
     assert whole == set(result.merge.checks)
+
+
+def test_a_missing_value_is_found_with_its_row(spark, sources, scratch):
+    wh = Warehouse(spark, scratch, new=True)
+    wh.clear_staging()
+    stage_batch(wh, {name: df if name == "sellers" else df.limit(0) for name, df in sources.items()})
+    # Made up: one staged seller without an id.
+    wh.stage({"stage_sellers": wh.staged("stage_sellers").limit(1).withColumn("seller_id", F.lit(None).cast("string"))})
+    result = merge_warehouse(wh, count_violations=True)
+    assert result.outcome == REJECTED and result.violations["dim_sellers"] == 1
+    (row,) = wh.findings(result.run).collect()
+    assert tuple(row)[:6] == ("dim_sellers", "required", "seller_id", "", None, True)
+
+
+def test_sql_tables_show_accepted_loads_only(spark, sources, scratch):
+    wh = Warehouse(spark, scratch, new=True, sql_database="default")
+    wh.create_tables()
+    assert spark.table("default.dim_orders").schema == TABLES["dim_orders"].schema
+    assert spark.sql("SELECT * FROM default.dim_orders").count() == 0
+    few = dict(by_order(sources, "[0-7]$"), order_review=sources["order_review"].limit(0))
+    assert run_warehouse_load(wh, few).outcome == LOADED
+    stored = spark.table("default.dim_orders").count()
+    assert stored == wh.row_counts()["dim_orders"] > 0
+    rest = dict(by_order(sources, "[89]$"), order_review=few["order_review"])
+    assert run_warehouse_load(wh, dict(rest, orders=sources["orders"].limit(0))).outcome == REJECTED
+    assert spark.table("default.dim_orders").count() == stored
+    assert run_warehouse_load(wh, rest).outcome == LOADED
+    assert len(wh.parts("dim_orders")) == 2
+    assert rows_of({"dim_orders": spark.table("default.dim_orders")}) == rows_of({"dim_orders": wh.table("dim_orders")})

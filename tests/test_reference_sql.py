@@ -42,6 +42,9 @@ JOBS = {
     "freight_share_by_seller_state": warehouse_jobs.freight_share_by_seller_state,
     "seller_delivery_performance": warehouse_jobs.seller_delivery_performance,
     "customer_state_revenue": warehouse_jobs.customer_state_revenue,
+    "build_order_mart": warehouse_jobs.build_order_mart,
+    "freight_by_distance": warehouse_jobs.freight_by_distance,
+    "customer_cohort_retention": warehouse_jobs.customer_cohort_retention,
 }
 
 

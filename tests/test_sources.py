@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from starloom.sources import extract_sources, read_csv_table, source_paths
 from starloom.specs import SOURCES, schema, S
 
@@ -51,7 +53,18 @@ def test_extract_reports_missing_empty_and_error(spark, sf001, scratch):
     assert set(result.tables) == set(SOURCES) - {"sellers", "category", "products"}
 
 
-def test_plain_csv_rows_keep_their_order_across_files(spark, scratch):
+@pytest.mark.parametrize("split", ["128m", "2k", "100b"])
+def test_plain_csv_rows_keep_their_order_across_files(spark, scratch, split):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = plain_sellers(spark, scratch).orderBy("row_pos").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["seller_id"] for r in rows] == [f"s{i}" for i in range(500)]
+    assert len({r["row_pos"] for r in rows}) == 500
+
+
+def plain_sellers(spark, scratch):
     folder = scratch.replace("file:", "") + "/plain"
     os.makedirs(folder)
     # Made-up sellers; the second file is the larger one, so Spark reads it first.
@@ -59,6 +72,24 @@ def test_plain_csv_rows_keep_their_order_across_files(spark, scratch):
         with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
             fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n")
             fh.writelines(f"s{i},1037,x,SP\n" for i in ids)
-    rows = read_csv_table(spark, folder, SOURCES["sellers"].schema).orderBy("row_pos").collect()
-    assert [r["seller_id"] for r in rows] == [f"s{i}" for i in range(500)]
-    assert len({r["row_pos"] for r in rows}) == 500
+    return read_csv_table(spark, folder, SOURCES["sellers"].schema, multi_line=False)
+
+
+def test_each_fault_is_named_with_its_file(spark, scratch):
+    folder = scratch.replace("file:", "") + "/faulty"
+    os.makedirs(folder)
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+    # Made-up exports, three of them damaged.
+    texts = {"sellers": header + "s1,1037,x,SP\n", "category": "product_category_name,product_category_name_english\n",
+             "products": "", "customers": header.replace("seller_id", "customer_id,customer_unique_id").replace("seller", "customer")
+             + "c,u,1,x,SP\n" * 500 + "c,u,1,x,SP,one,more\n"}
+    paths = {name: f"{folder}/{name}.csv" for name in (*texts, "orders")}
+    for name, text in texts.items():
+        with open(paths[name], "w", encoding="utf-8") as fh:
+            fh.write(text)
+    result = extract_sources(spark, paths, "csv")
+    assert {name: status for name, status, _ in result.status} == {
+        "sellers": "loaded", "category": "empty", "products": "error", "customers": "error", "orders": "missing"}
+    assert set(result.reasons) == set(paths) - {"sellers"} and set(result.tables) == {"sellers"}
+    assert all(paths[name] in reason for name, reason in result.reasons.items())
+    assert "one,more" in result.reasons["customers"] and "missing columns" in result.reasons["products"]
