@@ -3,20 +3,24 @@
 Texts are compared by distinct shingles of five words. An item of n shingles is contained if
 a document holds at least ``min_containment`` of them. Any ``n - needed + 1`` of its shingles
 then include one that the document holds. The search takes those with the smallest hashes:
-the item's MinHash sketch, whose length depends on the item's size class. Documents
-only look up shingles whose hash is within the largest sketch value, in one pass over the
-texts, however long they are. Each candidate pair is then checked against all shingles.
+the item's MinHash sketch, whose length depends on the item's size class. A document that holds
+one of them is a candidate, and the item's shingles in it are counted exactly.
+
+Documents look up their shingles in the items' where they are read, so texts never move. The
+items' shingles are broadcast in slices of a fixed size, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import stored
 
 SHINGLE_WORDS = 5
-BROADCAST_SHINGLES = 500_000
+SLICE_SHINGLES = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -39,21 +43,22 @@ def shingles(text: Column) -> Column:
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, hash) for each of a document's :func:`shingles`; compiled code makes them."""
-    return (docs.select("doc_id", _words(F.col("text")).alias("words"))
-            .select("doc_id", "words", F.posexplode("words").alias("start", "word"))
+    """One row (doc_id, digest of the text, hash) for each of a document's :func:`shingles`;
+    compiled code makes them."""
+    return (docs.select("doc_id", F.xxhash64("text").alias("digest"), _words(F.col("text")).alias("words"))
+            .select("doc_id", "digest", "words", F.posexplode("words").alias("start", "word"))
             .where(F.col("start") <= F.size("words") - SHINGLE_WORDS)
-            .select("doc_id", _shingle(F.col("words"), F.col("start")).alias("hash")))
+            .select("doc_id", "digest", _shingle(F.col("words"), F.col("start")).alias("hash")))
 
 
-def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
-    """The smallest hashes of each item, as many as its size class needs to miss no match."""
+def _item_shingles(items: DataFrame, min_containment: float) -> DataFrame:
+    """One row (item, item_id, n, hash, in_sketch) for each shingle of an item."""
     top = F.pow(2.0, F.ceil(F.log2("n")))  # largest size of the item's class
     length = F.floor((1 - min_containment) * top + 1e-9) + 1
-    by_hash = Window.partitionBy("item").orderBy("hash")
-    return (items.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
-            .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= length)
-            .select("item", "hash"))
+    by_hash = F.array_sort("shingles")
+    return (items.select("item", "item_id", F.size("shingles").cast("bigint").alias("n"), by_hash.alias("shingles"))
+            .select("item", "item_id", "n", F.posexplode("shingles").alias("place", "hash"))
+            .select("item", "item_id", "n", "hash", (F.col("place") < length).alias("in_sketch")))
 
 
 def find_contained(docs: DataFrame, benchmark: DataFrame, min_containment: float = 0.8) -> DataFrame:
@@ -67,30 +72,22 @@ def find_contained(docs: DataFrame, benchmark: DataFrame, min_containment: float
     on either side gives no pairs.
     """
     texts = benchmark.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("shingles")).distinct()
-    items = stored(texts.where(F.size("shingles") > 0).withColumn("item", F.xxhash64("item_id", "shingles")), "benchmark-items")
-    sketches = stored(_sketches(items, min_containment), "benchmark-sketches")
-    count, highest = sketches.agg(F.count("*"), F.max("hash")).first()
-    small = F.broadcast if count <= BROADCAST_SHINGLES else (lambda df: df)
-
-    found = (shingle_rows(docs).where(F.col("hash") <= F.lit(highest).cast("bigint")).join(small(sketches), "hash")
-             .select("doc_id", "item").distinct())
-    candidates = stored(found.join(small(items), "item").groupBy("doc_id").agg(
-        F.collect_set(F.struct("item_id", "shingles")).alias("items")), "benchmark-candidates")
-
-    c = candidates.withColumnRenamed("doc_id", "c")
-    checked = (docs.select("doc_id", "text").join(c, F.col("doc_id").eqNullSafe(F.col("c")))
-               .select("doc_id", F.array_distinct(shingles(F.col("text"))).alias("own"), F.explode("items").alias("i"))
-               .select("doc_id", "i.item_id", F.size("i.shingles").cast("bigint").alias("n_shingles"),
-                       F.size(F.array_intersect("own", "i.shingles")).cast("bigint").alias("n_shared"))
-               .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-               .where(F.col("containment") >= min_containment))
+    items = texts.where(F.size("shingles") > 0).withColumn("item", F.xxhash64("item_id", "shingles"))
+    shingled = stored(_item_shingles(items, min_containment), "benchmark-shingles")
+    slices = -(-shingled.count() // SLICE_SHINGLES) or 1
+    hits = reduce(DataFrame.union, (
+        shingle_rows(docs).join(F.broadcast(shingled.where(F.pmod("hash", F.lit(slices)) == k)), "hash") for k in range(slices)))
+    # Rows that share an id are told apart by their texts.
+    shared = (hits.groupBy("doc_id", "digest", "item", "item_id", "n")
+              .agg(F.count_distinct("hash").alias("n_shared"), F.max("in_sketch").alias("candidate")).where("candidate")
+              .select("doc_id", "item_id", F.col("n").alias("n_shingles"), "n_shared", (F.col("n_shared") / F.col("n")).alias("containment"))
+              .where(F.col("containment") >= min_containment))
     best = F.max(F.struct("containment", "n_shared", "n_shingles"))
-    return (checked.groupBy("doc_id", "item_id").agg(best.alias("b"))
+    return (shared.groupBy("doc_id", "item_id").agg(best.alias("b"))
             .select("doc_id", "item_id", "b.n_shingles", "b.n_shared", "b.containment"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    found = stored(find_contained(docs, benchmark, min_containment).select(F.col("doc_id").alias("_leak")).distinct(),
-                   "contaminated")
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that contain no benchmark item, with all their columns, whatever their names."""
+    found = stored(find_contained(docs, benchmark, min_containment).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
