@@ -22,6 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,7 @@ class WordIds:
 
     def _clear(self) -> None:
         self._at: dict[str, int] = {}
+        self._pieces: dict[str, list[int]] = {}
         self._flat, self._begin, self._size = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _learn(self, new: list[str]) -> None:
@@ -150,7 +152,9 @@ class WordIds:
                 if isinstance(piece, int):
                     ids.append(piece)
                 else:
-                    ids += [token.id for token in self._encode(piece)]
+                    if piece not in self._pieces:
+                        self._pieces[piece] = [token.id for token in self._encode(piece)]
+                    ids += self._pieces[piece]
             size.append(len(ids) - before)
             self._at[word] = i
         sizes = np.array(size, np.int64)
@@ -163,17 +167,16 @@ class WordIds:
         cut = [words(t) if t else [] for t in texts]
         if len(self._at) > MAX_WORDS:
             self._clear()
-        new = list({w: None for ws in cut for w in ws if w not in self._at})
+        new = set().union(*cut).difference(self._at)
         if new:
-            self._learn(new)
-        out, end = [], np.array([end_id], np.uint32)
-        for ws in cut:
-            at = np.fromiter(map(self._at.__getitem__, ws), np.int64, len(ws))
-            size = self._size[at]
-            total = np.cumsum(size)
-            place = np.arange(total[-1] if len(total) else 0) + np.repeat(self._begin[at] - total + size, size)
-            out.append(np.concatenate([self._flat[place], end]))
-        return out
+            self._learn(list(new))
+        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
+        at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(cut)), np.int64, lengths.sum())
+        size = self._size[at]
+        total = np.cumsum(size)
+        flat = self._flat[np.arange(size.sum()) + np.repeat(self._begin[at] - total + size, size)]
+        ends = np.append(0, total)[lengths.cumsum()]
+        return np.split(np.insert(flat, ends, end_id), (ends + np.arange(1, len(cut) + 1))[:-1])
 
 
 @functools.lru_cache(maxsize=2)

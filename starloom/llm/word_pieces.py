@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import unicodedata
@@ -12,12 +13,12 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[^{SPACE}]+")
 # Characters at which str.split() cuts although they aren't white space here.
-SPLIT_ONLY = re.compile("[\x1c-\x1f]")
+SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 
 
 def words(text: str) -> list[str]:
     """The words of a text, as white space separates them."""
-    return WORDS.findall(text) if SPLIT_ONLY.search(text) else text.split()
+    return WORDS.findall(text) if any(map(text.__contains__, SPLIT_ONLY)) else text.split()
 
 
 class WordPieces:
@@ -36,6 +37,7 @@ class WordPieces:
         self._letters = {ord(c): self._cut(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.islower()}
         self._simple = re.compile("[a-z" + "".join(map(chr, self._letters)) + "]+")
         self._lower = self._normal("AÉ") == "aé"
+        self._ending = functools.lru_cache(1000)(lambda ending: [p for p, _ in self._cut(ending)])
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
@@ -45,7 +47,7 @@ class WordPieces:
         low = core.lower() if self._lower else core
         if self._simple.fullmatch(low) and len(low) == len(core) and unicodedata.is_normalized("NFC", core):
             pieces: list[str | int] = [low if low.isascii() else low.translate(self._letters)]
-            return pieces + [p for p, _ in self._cut(word[len(core):])] if core != word else pieces
+            return pieces + self._ending(word[len(core):]) if core != word else pieces
         pieces, at = [], 0
         for found in self._added_pattern.finditer(word):
             pieces += [p for p, _ in self._cut(self._normal(word[at:found.start()]))] if found.start() > at else []
