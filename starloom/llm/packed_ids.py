@@ -38,7 +38,7 @@ MAGIC = b"IDPACK01"
 HEADER = struct.Struct("<8sIIQQ")
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 23
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 
 MANIFEST = "part bigint, file_no bigint, path string, documents bigint, ids bigint"
 MANIFEST_ARROW = pa.schema([("part", pa.int64()), ("file_no", pa.int64()), ("path", pa.string()),
@@ -140,38 +140,52 @@ class WordIds:
 
     def _clear(self) -> None:
         self._at: dict[str, int] = {}
-        self._pieces: dict[str, list[int]] = {}
         self._flat, self._begin, self._size = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self._uses = np.empty(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the words used again since they were learned, if they are at most half of all."""
+        known, uses = list(self._at), self._uses
+        again = np.flatnonzero(uses > 1)
+        if 2 * len(again) > MAX_WORDS:
+            return self._clear()
+        size = self._size[again]
+        total = np.cumsum(size)
+        self._flat = self._flat[np.arange(size.sum()) + np.repeat(self._begin[again] - total + size, size)]
+        self._at = {known[i]: k for k, i in enumerate(again.tolist())}
+        self._begin, self._size, self._uses = total - size, size, np.zeros(len(again), np.int64)
 
     def _learn(self, new: list[str]) -> None:
         ids: list[int] = []
-        size = []
+        size, pieces = [], {}
         for i, word in enumerate(new, len(self._at)):
             before = len(ids)
             for piece in self._cut(word):
                 if isinstance(piece, int):
                     ids.append(piece)
                 else:
-                    if piece not in self._pieces:
-                        self._pieces[piece] = [token.id for token in self._encode(piece)]
-                    ids += self._pieces[piece]
+                    if piece not in pieces:
+                        pieces[piece] = [token.id for token in self._encode(piece)]
+                    ids += pieces[piece]
             size.append(len(ids) - before)
             self._at[word] = i
         sizes = np.array(size, np.int64)
         self._begin = np.concatenate([self._begin, len(self._flat) + np.cumsum(sizes) - sizes])
         self._size = np.concatenate([self._size, sizes])
+        self._uses = np.concatenate([self._uses, np.zeros(len(sizes), np.int64)])
         self._flat = np.concatenate([self._flat, np.array(ids, np.uint32)])
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text and ``end_id``; a null text is an empty one."""
         cut = [words(t) if t else [] for t in texts]
         if len(self._at) > MAX_WORDS:
-            self._clear()
+            self._forget_rare()
         new = set().union(*cut).difference(self._at)
         if new:
             self._learn(list(new))
         lengths = np.fromiter(map(len, cut), np.int64, len(cut))
         at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(cut)), np.int64, lengths.sum())
+        self._uses += np.bincount(at, minlength=len(self._uses))
         size = self._size[at]
         total = np.cumsum(size)
         flat = self._flat[np.arange(size.sum()) + np.repeat(self._begin[at] - total + size, size)]

@@ -232,3 +232,12 @@ def test_language_model(spark, texts):
         base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
+
+
+def test_token_ids_stay_right_when_rare_words_are_forgotten(tokenizer, monkeypatch):
+    texts = [f"often seen, word{i} word{i // 3}" for i in range(60)]
+    whole = packed_ids.WordIds(tokenizer).encode(texts, 1)
+    monkeypatch.setattr(packed_ids, "MAX_WORDS", 20)
+    small = packed_ids.WordIds(tokenizer)
+    parts = [ids.tolist() for i in range(0, 60, 4) for ids in small.encode(texts[i:i + 4], 1)]
+    assert parts == [ids.tolist() for ids in whole]
