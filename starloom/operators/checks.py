@@ -3,7 +3,7 @@
 Each check is an aggregate first, so a hot key or a third of a table sharing one
 foreign-key value is combined map-side and never sent whole to one task. Row-level
 flags (for counting the rows that fail any check) join the table only against the
-small sets of offending key values, broadcast after their size is checked.
+small sets of offending key values.
 """
 
 from __future__ import annotations
