@@ -190,7 +190,7 @@ def _combine(parts: list[DataFrame], names: list[str]) -> DataFrame:
 EXACT_BELOW = 1500
 
 
-def approx_step_counts(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_step_counts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """As ``step_row_counts`` with a HyperLogLog estimate of the input keys.
 
     Small key sets are counted exactly in a second pass over just those steps.

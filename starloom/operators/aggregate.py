@@ -72,7 +72,7 @@ def impute_group_median(
     """Fill each null in ``cols`` with the exact median of its row's group.
 
     A group whose values are all null leaves the null. The per-group medians are a
-    small lookup (one row per group); it is broadcast back only after its size is checked.
+    small lookup, one row per group.
     """
     medians = group_median(df, keys, cols).select(
         *keys, *[F.col(c).alias(f"_median_{c}") for c in cols]
