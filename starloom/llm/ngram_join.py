@@ -1,9 +1,10 @@
 """N-gram Jaccard self-join of whole texts: a prefix-tree join in blocks of similar texts.
 
 1. Each text becomes a set of hashed word n-grams. Equal sets are one node from here on.
-2. Blocks: the hash range is cut into slices, whose number depends on the size of the set. Two linked
-   sets differ in so few n-grams that some slices hold exactly the same ones (the chance that
-   none does is below 1e-9); equal slices put them into one block. Sets of fewer than ten n-grams
+2. Blocks: the hash range is cut into slices, small sets in several ways. Two linked sets differ in so
+   few n-grams that some slices hold exactly the same ones; equal slices put them into one block.
+   Slices are as large as a chance of a billionth to miss a link allows, so that sets which merely
+   share a passage rarely meet. Sets of fewer than ten n-grams
    are too small for that: of those, linked ones always share one of their first n-grams in the order of
    the hashes. Only the smallest set of a slice or first n-gram is linked to the others, so large groups of
    copies make no pairs.
@@ -17,6 +18,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
@@ -72,14 +74,46 @@ def set_name(grams: np.ndarray) -> int | None:
     return int(_mixed(np.array([len(grams)], np.uint64) + np.add.reduce(_mixed(grams))).view(np.int64)[0])
 
 
-def slice_count(size: int, threshold: float) -> int:
-    """Slices for sets of at least this size: linked ones differ in d n-grams at most, which leave
-    about m * exp(-d / m) of m slices untouched."""
-    differing = size * (1 / threshold - 1) + 1
-    m = 2
-    while m <= differing and m * math.exp(-differing / m) < 25:
-        m += max(1, m // 16)
-    return m
+def _missed(differing: int, shared: int, slices: int) -> float:
+    """Bound on the chance that no slice holds shared n-grams alone, for sets with so many differing and shared ones.
+
+    Few n-grams spread more evenly over the slices than independent draws would; the exact number of
+    slices without a differing one is worth its work there.
+    """
+    empty = (1 - 1 / slices) ** shared
+    if differing > 150:
+        return (1 - (1 - 1 / slices) ** differing * (1 - empty)) ** slices
+    taken = np.arange(slices + 1)
+    chance = np.zeros(slices + 1)
+    chance[0] = 1
+    for _ in range(differing):
+        fresh = chance * (1 - taken / slices)
+        chance = chance * taken / slices
+        chance[1:] += fresh[:-1]
+    return float(chance @ empty ** (slices - taken))
+
+
+@functools.cache
+def slicing(level: int, threshold: float) -> tuple[int, int]:
+    """Slices for sets of this size band, and in how many ways sets are cut.
+
+    As few slices as find all links but one in a billion: the larger a slice, the rarer do sets that
+    aren't similar share one.
+    """
+    ways = max(1, 8 - level // 2)
+    least, most = math.ceil(max(1.5 ** level, SMALL_SET / threshold)), math.ceil(1.5 ** (level + 1)) - 1
+    cases: dict[int, int] = {}
+    for size in {int(x) for x in np.linspace(least, most, 9)} if least <= most else ():
+        for other in {int(x) for x in np.linspace(math.ceil(threshold * size - 1e-9), size, 9)}:
+            shared = math.ceil(threshold * (size + other) / (1 + threshold) - 1e-9)
+            if shared <= other:
+                differing = size + other - 2 * shared
+                cases[differing] = min(shared, cases.get(differing, shared))
+    slices = 1
+    for differing, shared in sorted(cases.items(), reverse=True):
+        while slices < most and _missed(differing, shared, slices) ** ways > 1e-9:
+            slices += max(1, slices // 32)
+    return slices, ways
 
 
 def _levels(size: int, threshold: float) -> list[int]:
@@ -95,19 +129,19 @@ def first_grams(grams: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """One hash for each slice that holds n-grams; smaller sets are cut in three ways, as their slices are
-    often empty. Sets below ``SMALL_SET`` and those that may link with them have their first n-grams."""
+    """One hash for each slice that holds n-grams, however the set is cut. Sets below ``SMALL_SET`` and
+    those that may link with them have their first n-grams."""
     found = [first_grams(grams, threshold)] if len(grams) * threshold < SMALL_SET else []
     if len(grams) < SMALL_SET:
         return found[0]
     for level in _levels(len(grams), threshold):
-        m = slice_count(math.ceil(1.5 ** (level + 1)), threshold)
-        for way in range(3 if level <= 10 else 1):
-            order = grams if not way else np.sort(_mixed(grams * SEEDS[way + 1]))
+        m, ways = slicing(level, threshold)
+        for way in range(ways):
+            order = grams if not way else np.sort(_mixed(grams ^ np.uint64(way)))
             part = ((order >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             sums = np.add.reduceat(_mixed(order ^ MIX), starts)
-            found.append(_mixed(sums + part[starts] * SEEDS[3] + np.uint64(level * 4 + way)))
+            found.append(_mixed(sums + part[starts] * SEEDS[3] + np.uint64(level * 16 + way)))
     return np.concatenate(found)
 
 

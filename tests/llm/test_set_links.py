@@ -47,3 +47,21 @@ def test_small_linked_sets_share_a_signature():
                 pairs.append((own, np.sort(left), threshold))
     for a, b, threshold in pairs:
         assert np.intersect1d(ngram_join.signatures(a, threshold), ngram_join.signatures(b, threshold)).size
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_linked_sets_of_any_size_share_a_signature_and_others_rarely_do(threshold):
+    rng, unlike, met = np.random.default_rng(7), 0, 0
+    for size in [*range(8, 90), 130, 200, 400, 900, 3000]:
+        for grown in (0, 1):  # the same size, or one set inside the other
+            shared = int(np.ceil(threshold * size - 1e-9)) if grown else int(np.ceil(2 * threshold * size / (1 + threshold) - 1e-9))
+            for _ in range(8):
+                both = rng.integers(0, 1 << 64, 2 * size, dtype=np.uint64)
+                a = np.sort(both[:size])
+                b = np.sort(both[:shared] if grown else both[size - shared:2 * size - shared])
+                keys = ngram_join.signatures(a, threshold)
+                assert np.intersect1d(keys, ngram_join.signatures(b, threshold)).size
+                if size >= 60:
+                    unlike += 1
+                    met += bool(np.intersect1d(keys, ngram_join.signatures(np.sort(both[size * 7 // 10:size * 17 // 10]), threshold)).size)
+    assert met < 0.15 * unlike
