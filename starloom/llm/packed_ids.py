@@ -26,6 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,7 +131,10 @@ class PackedFile:
 
 
 class WordIds:
-    """Ids of whole texts; the tokenizer's model encodes each distinct word once."""
+    """Ids of whole texts; the tokenizer's model encodes each distinct word once.
+
+    Texts are cut at ASCII white space first; only a new word is searched for other white space.
+    """
 
     def __init__(self, path: str):
         self._cut = WordPieces(path)
@@ -157,16 +161,14 @@ class WordIds:
 
     def _learn(self, new: list[str]) -> None:
         ids: list[int] = []
-        size, pieces = [], {}
+        size, known = [], {}
         for i, word in enumerate(new, len(self._at)):
             before = len(ids)
-            for piece in self._cut(word):
-                if isinstance(piece, int):
-                    ids.append(piece)
-                else:
-                    if piece not in pieces:
-                        pieces[piece] = [token.id for token in self._encode(piece)]
-                    ids += pieces[piece]
+            for piece in self._cut(word) if word.isalpha() else chain.from_iterable(map(self._cut, words(word))):
+                found = known.get(piece)
+                if found is None:
+                    found = known[piece] = [piece] if isinstance(piece, int) else [t.id for t in self._encode(piece)]
+                ids += found
             size.append(len(ids) - before)
             self._at[word] = i
         sizes = np.array(size, np.int64)
@@ -175,16 +177,18 @@ class WordIds:
         self._uses = np.concatenate([self._uses, np.zeros(len(sizes), np.int64)])
         self._flat = np.concatenate([self._flat, np.array(ids, np.uint32)])
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Ids of each text and ``end_id``; a null text is an empty one."""
-        cut = [words(t) if t else [] for t in texts]
+        cut = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = cut.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self._at) > MAX_WORDS:
             self._forget_rare()
-        new = set().union(*cut).difference(self._at)
+        new = [word for word in distinct if word not in self._at]
         if new:
-            self._learn(list(new))
-        lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-        at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(cut)), np.int64, lengths.sum())
+            self._learn(new)
+        lengths = pc.list_value_length(cut).to_numpy().astype(np.int64)
+        at = np.fromiter(map(self._at.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         self._uses += np.bincount(at, minlength=len(self._uses))
         size = self._size[at]
         total = np.cumsum(size)
@@ -222,7 +226,7 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: i
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 some = batch.slice(i, 500)
-                ids = words.encode(some.column(1).to_pylist(), end_id)
+                ids = words.encode(some.column(1), end_id)
                 doc_ids = some.column(0)
                 part = np.searchsorted(bounds, doc_ids.to_numpy(zero_copy_only=False), "left")
                 yield pa.record_batch({"part": pa.array(part, pa.int32()), "doc_id": doc_ids,

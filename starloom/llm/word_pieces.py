@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-import unicodedata
 
 from tokenizers import Tokenizer
 
@@ -35,7 +34,8 @@ class WordPieces:
         self._added_pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         # Letters are cut as one piece in lower case; their symbols needn't be asked for each time.
         self._letters = {ord(c): self._cut(c)[0][0] for c in map(chr, range(0x80, 0x250)) if c.islower()}
-        self._simple = re.compile("[a-z" + "".join(map(chr, self._letters)) + "]+")
+        # None of them combines with another, so words of them need no further normalising.
+        self._simple = frozenset(map(chr, [*range(ord("a"), ord("z") + 1), *self._letters]))
         self._lower = self._normal("AÉ") == "aé"
         self._ending = functools.lru_cache(1000)(lambda ending: [p for p, _ in self._cut(ending)])
 
@@ -45,9 +45,9 @@ class WordPieces:
     def __call__(self, word: str) -> list[str | int]:
         core = word.rstrip(".,")
         low = core.lower() if self._lower else core
-        if self._simple.fullmatch(low) and len(low) == len(core) and unicodedata.is_normalized("NFC", core):
-            pieces: list[str | int] = [low if low.isascii() else low.translate(self._letters)]
-            return pieces + self._ending(word[len(core):]) if core != word else pieces
+        if core and self._simple.issuperset(low):
+            piece = low if low.isascii() else low.translate(self._letters)
+            return [piece, *self._ending(word[len(core):])] if core != word else [piece]
         pieces, at = [], 0
         for found in self._added_pattern.finditer(word):
             pieces += [p for p, _ in self._cut(self._normal(word[at:found.start()]))] if found.start() > at else []

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -236,8 +237,8 @@ def test_language_model(spark, texts):
 
 def test_token_ids_stay_right_when_rare_words_are_forgotten(tokenizer, monkeypatch):
     texts = [f"often seen, word{i} word{i // 3}" for i in range(60)]
-    whole = packed_ids.WordIds(tokenizer).encode(texts, 1)
+    whole = packed_ids.WordIds(tokenizer).encode(pa.array(texts), 1)
     monkeypatch.setattr(packed_ids, "MAX_WORDS", 20)
     small = packed_ids.WordIds(tokenizer)
-    parts = [ids.tolist() for i in range(0, 60, 4) for ids in small.encode(texts[i:i + 4], 1)]
+    parts = [ids.tolist() for i in range(0, 60, 4) for ids in small.encode(pa.array(texts[i:i + 4]), 1)]
     assert parts == [ids.tolist() for ids in whole]
