@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators import upsert_all
 from starloom.plans import load_run
 from starloom.plans.load_run import LOADED, REJECTED, integrity_checks, merge_warehouse, run_warehouse_load, stage_batch
-from starloom.plans.loads import LOADS
+from starloom.plans.loads import LOADS, load_into_empty
 from starloom.plans.warehouse import Warehouse
 from starloom.sources import read_source_dir
 from starloom.specs import ORDER_COL, TABLES, WAREHOUSE
@@ -143,3 +143,29 @@ def test_sql_tables_show_accepted_loads_only(spark, sources, scratch):
     assert run_warehouse_load(wh, rest).outcome == LOADED
     assert len(wh.parts("dim_orders")) == 2
     assert rows_of({"dim_orders": spark.table("default.dim_orders")}) == rows_of({"dim_orders": wh.table("dim_orders")})
+
+
+def test_checks_count_all_keys_in_one_shuffle(spark):
+    # Made up: ids that differ in case, length or a leading zero only, and one order without a customer.
+    ids = ["ab", "AB", "0ab", "00ab", "g1", "", "é"]
+    tables = {t.name: spark.createDataFrame([], t.schema) for t in WAREHOUSE}
+
+    def rows(name, values):
+        return spark.createDataFrame([{"customer_id": v, "customer_unique_id": v, "order_id": v} for v in values], "customer_id string, "
+                                     "customer_unique_id string, order_id string").select(
+            *((F.col(f.name) if f.name in ("customer_id", "customer_unique_id", "order_id") else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in TABLES[name].schema))
+
+    tables |= {"dim_customers": rows("dim_customers", [*ids, "AB"]), "dim_orders": rows("dim_orders", [*ids, "aB", None])}
+    found = integrity_checks(tables)
+    assert {tuple(r) for r in found.collect()} == {
+        ("dim_customers", "unique", "customer_id", 2), ("dim_orders", "foreign_key", "customer_id", 1),
+        ("dim_orders", "not_null", "order_id", 1)}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") <= 2  # by key, then by check
+
+
+def test_a_first_load_joins_nothing(spark, sources):
+    for name in ("dim_orders", "dim_orders_details"):
+        batch = spark.createDataFrame([], TABLES[name].stage_schema).union(spark.createDataFrame([], TABLES[name].stage_schema))
+        assert "Join" not in load_into_empty(spark, name, batch)._jdf.queryExecution().optimizedPlan().toString()
