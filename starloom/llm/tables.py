@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` as Parquet to the session's shared work folder and read it back.
+def stored(df: DataFrame, kind: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, to the session's shared work folder and read it back.
 
     Later jobs read the files, so a lost executor never repeats the work that made them,
     and the planner knows the size of the table.
     """
     path = new_work_dir(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

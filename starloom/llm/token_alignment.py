@@ -6,7 +6,7 @@ intersection: the shorter list drives, each of its ends leaping ahead in the lon
 doubling steps, then halving the last leap. Ranks in the two lists slice the groups.
 
 A pair of tokens from one group is a link. How many documents hold a link is counted once per
-block of documents, a few megabytes of text, so frequent pairs travel once per block and never
+block of documents, two megabytes of text, so frequent pairs travel once per block and never
 once per document.
 """
 
@@ -34,9 +34,13 @@ from starloom.llm.tables import rows, stored
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 KEPT_WORDS = 300_000
+KEPT_TOKENS = 2_000_000  # of the kept words; a text without spaces is one word
 STRIDE = 16
 CHUNK_BYTES = 1 << 19
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
+# Spark reads a row group of so few rows whole, so each holds a block or two. Parquet's writer looks at its size after
+# every hundredth row unless told otherwise.
+BLOCK_FILES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(1 << 20)}
 PAIR_BITS = 20  # of a pair's code, for the second tokenizer's id
 
 
@@ -139,7 +143,7 @@ class TokenizerPair:
 
         Neither joins bytes across a single space between two words, so each word is encoded once.
         """
-        if len(self.numbers) > KEPT_WORDS:
+        if len(self.numbers) > KEPT_WORDS or max(map(len, self.ids)) > KEPT_TOKENS:
             self._forget()
         words = [WORD_BREAK.split(t) if t else [] for t in texts]
         if new := {w for some in words for w in some}.difference(self.numbers):
@@ -299,7 +303,7 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
     those that a tokenizer changes, have no tokens: zeros and ''. Repeated rows count as documents
     of their own. An empty table gives no rows.
     """
-    blocks = stored(aligned_blocks(docs, rank_file, piece_file), "aligned-blocks")
+    blocks = stored(aligned_blocks(docs, rank_file, piece_file), "aligned-blocks", BLOCK_FILES)
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("place", "p"))
     counts = held.groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.pair_docs").alias("count"))
     # At most one row for each token of the second vocabulary.

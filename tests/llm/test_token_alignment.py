@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from starloom.llm import token_alignment as ta
+from starloom.llm.tables import stored
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +117,9 @@ def test_repeated_rows_and_empty_tables(spark, files):
     assert len(rows) == 3 and len({tuple(r)[1:] for r in rows}) == 1
     assert rows[0]["count_sum"] == 3 * rows[0]["n_links"]
     assert ta.align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_stored_blocks_are_read_one_or_two_at_a_time(spark):
+    wide = spark.range(0, 12, 1, 1).selectExpr("transform(sequence(1, 200000), i -> xxhash64(i, id)) AS links")
+    (path,) = stored(wide, "test-blocks", ta.BLOCK_FILES).inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).metadata.num_row_groups >= 6
