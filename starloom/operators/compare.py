@@ -4,23 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import key_text
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """The same for rows that are equal in all columns (of plain types), null only equal to null.
+
+    The length before each text keeps cells apart."""
+    cells = []
+    for c, kind in df.dtypes:
+        text = (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string")  # -0.0 equals 0.0
+        cells.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat(*cells))).alias("_row")
+
+
 def multiset_difference(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: ``rows_first``, ``rows_second`` and ``changed_rows`` (rows present in one
     version and not the other, compared on all columns, repeats counted).
 
-    Both versions are tagged and grouped on every column at once, so the comparison is
-    one aggregation (combined map-side) instead of two set differences.
+    Both versions are tagged and grouped on a 128-bit digest of every column at once, so the
+    comparison is one aggregation and long texts aren't shuffled.
     """
-    cols = first.columns
-    tagged = first.select(*cols, F.lit(1).alias("_in_first")).unionByName(
-        second.select(*cols, F.lit(0).alias("_in_first")))
-    per_row = tagged.groupBy(*cols).agg(
+    tagged = first.select(_row_digest(first), F.lit(1).alias("_in_first")).union(
+        second.select(first.columns).select(_row_digest(first), F.lit(0).alias("_in_first")))
+    per_row = tagged.groupBy("_row").agg(
         F.sum("_in_first").alias("a"), F.sum(1 - F.col("_in_first")).alias("b"))
     return per_row.agg(
         F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("rows_first"),

@@ -139,3 +139,14 @@ def test_multiset_difference_counts_repeats_and_nulls(spark):
     assert (got["rows_first"], got["rows_second"], got["changed_rows"]) == (3, 3, 2)
     same = multiset_difference(a, a).first()
     assert same["changed_rows"] == 0
+
+
+def test_multiset_difference_shuffles_no_texts(spark):
+    from starloom.operators.compare import multiset_difference
+
+    a = spark.createDataFrame([("ab", "c", 0.0), (None, "x", 1.5)], "s string, t string, n double")
+    b = spark.createDataFrame([("a", "bc", -0.0), ("x", None, 1.5)], "s string, t string, n double")
+    assert multiset_difference(a, b).first()["changed_rows"] == 4
+    assert multiset_difference(a, a.selectExpr("s", "t", "IF(n = 0, -n, n) AS n")).first()["changed_rows"] == 0
+    shuffles = [line for line in multiset_difference(a, b)._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("hashpartitioning(s" in line for line in shuffles)
