@@ -24,6 +24,15 @@ def test_geolocation_one_row_per_zip(spark):
         ("01037", 2.0, None, "a", "SP")]
 
 
+def test_geolocation_points_are_not_sorted_before_they_are_added_up(spark, capsys):
+    geo = frame(spark, "geolocation", [("1037", 1.0, 2.0, "a", "SP", 1), ("1037", 3.0, None, "b", "SP", 0)])
+    cleaned = C.clean_geolocation(geo)
+    assert [tuple(r) for r in cleaned.collect()] == [("01037", 2.0, 2.0, "b", "SP", 0)]
+    cleaned.explain()
+    nearest_to_the_rows = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in nearest_to_the_rows
+
+
 def test_customers_drop_missing_person_then_keep_first(spark):
     customers = frame(spark, "customers", [
         ("c1", None, "1037", "X", " sp ", 0),
