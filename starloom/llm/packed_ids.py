@@ -40,6 +40,7 @@ HEADER = struct.Struct("<8sIIQQ")
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 23
 MAX_WORDS = 300_000
+MAX_ENDINGS = 1000
 
 MANIFEST = "part bigint, file_no bigint, path string, documents bigint, ids bigint"
 MANIFEST_ARROW = pa.schema([("part", pa.int64()), ("file_no", pa.int64()), ("path", pa.string()),
@@ -139,6 +140,7 @@ class WordIds:
     def __init__(self, path: str):
         self._cut = WordPieces(path)
         self._encode = self._cut.tokenizer.model.tokenize
+        self._endings: dict[str, list[int]] = {}  # ids of the full stops and commas that end words
         self.bits = max(1, (self._cut.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         self._clear()
 
@@ -161,16 +163,26 @@ class WordIds:
 
     def _learn(self, new: list[str]) -> None:
         ids: list[int] = []
-        size, known = [], {}
-        for i, word in enumerate(new, len(self._at)):
+        size, cut, encode, endings = [], self._cut, self._encode, self._endings
+        for word in new:
             before = len(ids)
-            for piece in self._cut(word) if word.isalpha() else chain.from_iterable(map(self._cut, words(word))):
-                found = known.get(piece)
+            core = word.rstrip(".,")
+            letters = cut.letters(core)
+            if letters is not None:
+                ids += [t.id for t in encode(letters)]
+                rest = word[len(core):]
+            else:
+                rest = word
+            if rest:
+                found = endings.get(rest)
                 if found is None:
-                    found = known[piece] = [piece] if isinstance(piece, int) else [t.id for t in self._encode(piece)]
+                    pieces = chain.from_iterable(map(cut, words(rest)))
+                    found = [i for p in pieces for i in ([p] if isinstance(p, int) else [t.id for t in encode(p)])]
+                    if letters is not None and len(endings) < MAX_ENDINGS:
+                        endings[rest] = found
                 ids += found
             size.append(len(ids) - before)
-            self._at[word] = i
+        self._at.update(zip(new, range(len(self._at), len(self._at) + len(new)), strict=True))
         sizes = np.array(size, np.int64)
         self._begin = np.concatenate([self._begin, len(self._flat) + np.cumsum(sizes) - sizes])
         self._size = np.concatenate([self._size, sizes])
@@ -181,14 +193,16 @@ class WordIds:
         """Ids of each text and ``end_id``; a null text is an empty one."""
         cut = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = cut.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._at) > MAX_WORDS:
             self._forget_rare()
-        new = [word for word in distinct if word not in self._at]
-        if new:
-            self._learn(new)
+        places = np.array([*map(self._at.get, distinct)], np.float64)  # NaN for new words
+        new = np.flatnonzero(np.isnan(places))
+        if len(new):
+            places[new] = np.arange(len(self._at), len(self._at) + len(new))
+            self._learn([distinct[i] for i in new.tolist()])
         lengths = pc.list_value_length(cut).to_numpy().astype(np.int64)
-        at = np.fromiter(map(self._at.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        at = places.astype(np.int64)[coded.indices.to_numpy()]
         self._uses += np.bincount(at, minlength=len(self._uses))
         size = self._size[at]
         total = np.cumsum(size)

@@ -42,11 +42,17 @@ class WordPieces:
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
+    def letters(self, core: str) -> str | None:
+        """The one piece of a word of plain letters; None for any other word."""
+        low = core.lower() if self._lower else core
+        if low.isascii():
+            return low if low.isalpha() and low.islower() else None
+        return low.translate(self._letters) if self._simple.issuperset(low) else None
+
     def __call__(self, word: str) -> list[str | int]:
         core = word.rstrip(".,")
-        low = core.lower() if self._lower else core
-        if core and self._simple.issuperset(low):
-            piece = low if low.isascii() else low.translate(self._letters)
+        piece = self.letters(core)
+        if piece is not None:
             return [piece, *self._ending(word[len(core):])] if core != word else [piece]
         pieces, at = [], 0
         for found in self._added_pattern.finditer(word):

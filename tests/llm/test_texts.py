@@ -242,3 +242,12 @@ def test_token_ids_stay_right_when_rare_words_are_forgotten(tokenizer, monkeypat
     small = packed_ids.WordIds(tokenizer)
     parts = [ids.tolist() for i in range(0, 60, 4) for ids in small.encode(pa.array(texts[i:i + 4]), 1)]
     assert parts == [ids.tolist() for ids in whole]
+
+
+def test_the_end_of_a_sentence_is_encoded_once(tokenizer):
+    known, encoded = packed_ids.WordIds(tokenizer), []
+    encode = known._encode
+    known._encode = lambda piece: encoded.append(piece) or encode(piece)
+    for text in ("one.", "two.", "Three."):
+        known.encode(pa.array([text]), 1)
+    assert encoded.count(".") == 1
