@@ -17,6 +17,7 @@ from starloom.operators import (
     upsert_all,
     upsert_columns,
 )
+from starloom.operators.frame import pack_ids, unpack_ids
 
 
 def rows(df):
@@ -150,3 +151,15 @@ def test_multiset_difference_shuffles_no_texts(spark):
     assert multiset_difference(a, a.selectExpr("s", "t", "IF(n = 0, -n, n) AS n")).first()["changed_rows"] == 0
     shuffles = [line for line in multiset_difference(a, b)._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
     assert shuffles and not any("hashpartitioning(s" in line for line in shuffles)
+
+
+def test_packed_ids_are_half_as_long_and_come_back_equal(spark):
+    # Made-up ids: hex digits, upper case, an odd number of digits, other text, none and null.
+    ids = ["00ff" * 8, "00FF" * 8, "abc", "é-1", "", None]
+    df = spark.createDataFrame([(i, "ab", n) for n, i in enumerate(ids)], "order_id string, name string, order_item_id long")
+    packed = pack_ids(df)
+    assert packed.dtypes == [("order_id", "binary"), ("name", "string"), ("order_item_id", "bigint")]
+    assert len(packed.where("order_item_id = 0").first()[0]) == 17
+    assert packed.select("order_id").distinct().count() == len(ids)
+    assert rows(unpack_ids(packed)) == rows(df)
+    assert pack_ids(df, keep=["order_id"]).dtypes == df.dtypes
