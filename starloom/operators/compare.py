@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import unpacked_sql
 from starloom.operators.checks import key_text
+from starloom.operators.frame import pack_ids, unpack_ids
 
 
 def _row_digest(df: DataFrame) -> Column:
@@ -48,9 +50,15 @@ def cell_differences(first: DataFrame, second: DataFrame, keys: Sequence[str]) -
     """
     keys = list(keys)
     others = [c for c in first.columns if c not in keys]
+    first, second = pack_ids(first), pack_ids(second.select(first.columns))
+    packed = {c for c, kind in first.dtypes if kind == "binary" and c.endswith("_id")}
+
+    def text(side: str, c: str) -> Column:
+        return (F.expr(unpacked_sql(f"{side}.{c}")) if c in packed else F.col(f"{side}.{c}")).cast("string")
+
     both = first.select(*keys, F.struct(*others).alias("a")).join(second.select(*keys, F.struct(*others).alias("b")), keys)
     cells = F.array_compact(F.array(*(
         F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.struct(
-            F.lit(c).alias("column_name"), F.col(f"a.{c}").cast("string").alias("first_value"),
-            F.col(f"b.{c}").cast("string").alias("second_value"))) for c in others)))
-    return both.select(key_text(keys).alias("row_key"), F.explode(cells).alias("c")).select("row_key", "c.*")
+            F.lit(c).alias("column_name"), text("a", c).alias("first_value"),
+            text("b", c).alias("second_value"))) for c in others)))
+    return unpack_ids(both.select(*keys, F.explode(cells).alias("c"))).select(key_text(keys).alias("row_key"), "c.*")

@@ -48,3 +48,11 @@ def test_differing_cells(spark):
     second = first.where("k = 'a'").withColumn("x", F.lit(2.5)).withColumn("y", F.coalesce("y", F.lit("now")))
     assert sorted(map(tuple, cell_differences(first, second, ["k", "n"]).collect()), key=str) == [
         ("a|1", "x", "1.5", "2.5"), ("a|1", "y", None, "now"), ("a|2", "x", None, "2.5")]
+
+
+def test_differing_ids_are_reported_as_text(spark):
+    schema = "order_id string, seller_id string"  # made-up ids
+    first = spark.createDataFrame([("0a", "ff"), ("0b", None), ("x", "1c")], schema)
+    second = spark.createDataFrame([("0a", "FF"), ("0b", "0d"), ("x", "1c")], schema)
+    assert sorted(map(tuple, cell_differences(first, second, ["order_id"]).collect())) == [
+        ("0a", "seller_id", "ff", "FF"), ("0b", "seller_id", None, "0d")]
